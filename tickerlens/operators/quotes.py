@@ -101,7 +101,7 @@ def filled_snapshots(quotes: DataFrame, symbols: list[str]) -> DataFrame:
     grid = per_snap.select(
         "snapshot_id", "snap_ts", "wq",
         F.explode(F.array(*[F.lit(s) for s in symbols])).alias("symbol"))
-    q = F.element_at(F.filter("wq", lambda x: x["symbol"] == F.col("symbol")), 1)
+    q = F.try_element_at(F.filter("wq", lambda x: x["symbol"] == F.col("symbol")), F.lit(1))
     present = q.isNotNull()
     return grid.select(
         "snapshot_id", "symbol",
