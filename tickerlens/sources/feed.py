@@ -26,7 +26,7 @@ import os
 from functools import reduce
 from pathlib import Path
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.time import parse_feed_time
@@ -174,14 +174,19 @@ def parsed_quotes(validated: DataFrame, last_only: bool = False,
 
 
 def reject_summary(validated: DataFrame) -> DataFrame:
-    """Per file and reason: rejected lines, with the file's total line count."""
-    per_file = validated.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("total_lines"), F.max("file_time").alias("file_time"),
-        F.collect_list(F.col("reason")).alias("reasons"))
-    ex = per_file.select("file_name", "file_time", "total_lines", F.explode("reasons").alias("reason"))
-    return ex.groupBy("file_name", "file_time", "reason").agg(
-        F.count(F.lit(1)).alias("lines"), F.first("total_lines").alias("total_lines")).select(
-        "file_name", "file_time", "reason", "lines", "total_lines")
+    """Per file and reason: rejected lines, with the file's total line count.
+
+    One aggregation counts lines per (file, reason or accepted); the file
+    totals are then summed over those few rows per file, so no file's lines
+    are ever gathered in one place.
+    """
+    per_reason = validated.groupBy("file_name", "reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.max("file_time").alias("file_time"))
+    per_file = Window.partitionBy("file_name")
+    with_total = per_reason.select(
+        "file_name", F.max("file_time").over(per_file).alias("file_time"), "reason", "lines",
+        F.sum("lines").over(per_file).alias("total_lines"))
+    return with_total.where(F.col("reason").isNotNull())
 
 
 def preview(lines: DataFrame, k: int = 10, show: bool = True) -> DataFrame:
