@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 
 import pytest
 
@@ -27,8 +26,7 @@ def spark():
     from tickerlens.session import build_session
     session = build_session(
         master="local[4]", shuffle_partitions=8,
-        extra={"spark.ui.showConsoleProgress": "false",
-               "spark.checkpoint.dir": tempfile.mkdtemp(prefix="tickerlens-test-ckpt-")})
+        extra={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
