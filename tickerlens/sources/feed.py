@@ -61,7 +61,10 @@ def scan_feed(spark: SparkSession, feed_dir: str, stream: bool = False,
     and new files are picked up as they arrive, oldest first.
     """
     if stream:
-        reader = spark.readStream.format("text").option("wholetext", "true")
+        # Feed files keep their delivery time as modification time, which can be
+        # weeks old; age alone never hides a file from the stream.
+        reader = (spark.readStream.format("text").option("wholetext", "true")
+                  .option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         raw = reader.load(feed_dir)
