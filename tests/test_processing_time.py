@@ -1,0 +1,65 @@
+"""Processing-time replays: the batch-folded RSI against a direct fold of its reducer."""
+
+from __future__ import annotations
+
+import math
+
+import pandas as pd
+from pyspark.sql import functions as F
+
+from compare import assert_same_rows, spark_frame
+from tickerlens.operators.quotes import watch_symbols
+from tickerlens.plans import processing_time as PT
+from tickerlens.plans.arrival import feed_quotes
+from tickerlens.sources.tables import read_watchlists
+
+
+def combine(a, b, period=10):
+    """The running-state reducer: b's close against a's, counts added, b's own sums ignored."""
+    close_a, n_a, g_a, l_a = a
+    close_b, n_b = b[0], b[1]
+    change = close_b - close_a
+    gain, loss = max(change, 0.0), max(-change, 0.0)
+    n = n_a + n_b
+    if n < period:
+        g, lo = g_a + gain, l_a + loss
+    elif n == period:
+        g, lo = (g_a + gain) / period, (l_a + loss) / period
+    else:
+        g, lo = ((period - 1) * g_a + gain) / period, ((period - 1) * l_a + loss) / period
+    return close_b, n, g, lo
+
+
+def brute(q: pd.DataFrame) -> pd.DataFrame:
+    out = []
+    q = q.sort_values(["symbol", "batch_end", "file_time", "file_name", "line_no"])
+    for sym, g in q.groupby("symbol"):
+        state = None
+        for be, b in g.groupby("batch_end", sort=True):
+            tup = None
+            for c in b.close:
+                tup = (c, 1, 0.0, 0.0) if tup is None else combine(tup, (c, 1, 0.0, 0.0))
+            state = tup if state is None else combine(state, tup)
+            out.append((sym, be, len(b), state[0], state[1], state[2], state[3]))
+    return pd.DataFrame(out, columns=["symbol", "batch_end", "k", "close", "n", "avg_gain", "avg_loss"])
+
+
+def test_batch_timed_rsi_matches_reducer_fold(spark, odd_dir):
+    syms = watch_symbols(read_watchlists(spark, odd_dir), "core")
+    q = feed_quotes(spark, odd_dir).where(F.col("symbol").isin(syms))
+    start = q.agg({"file_time": "min"}).first()[0]
+    batched = spark_frame(PT.with_batch_end(q, int(start.timestamp() * 1_000_000)))
+    expect = brute(batched)
+    got = spark_frame(PT.batch_timed_rsi(spark, odd_dir))
+    cols = ["symbol", "batch_end", "k", "close", "n", "avg_gain", "avg_loss"]
+    assert_same_rows(got[cols], expect)
+    ready = got[got.ready]
+    assert all(0.0 <= r <= 100.0 and not math.isnan(r) for r in ready.rsi)
+
+
+def test_processing_time_windows_cover_each_quote_twice(spark, odd_dir):
+    res = spark_frame(PT.processing_time_profit(spark, odd_dir))
+    syms = watch_symbols(read_watchlists(spark, odd_dir), "core")
+    n_quotes = feed_quotes(spark, odd_dir).where(F.col("symbol").isin(syms)).count()
+    assert res[res.report == "profit"].n.sum() == 2 * n_quotes
+    assert res[res.report == "volume"].n.sum() == n_quotes

@@ -1,0 +1,145 @@
+"""The original job's processing-time analyses, replayed over the feed's arrival times.
+
+The original live job cut its input into 60-second batches by wall clock,
+from the moment it started, and computed its windows over those batches:
+profit over 10 minutes every 5 minutes and volume over 10 minutes every 10,
+both aligned to the job start rather than to the clock, and RSI by folding
+each batch of a symbol into its running state as one step.  Here a feed file
+counts in the batch during which it arrived: the batch ending at
+``start + 60 s * ceil((file_time - start) / 60 s)``.  ``start`` defaults to
+the earliest arrival.
+
+These analyses exist to compare with the original job's output; the event
+time analyses (``plans.quotes``, ``streaming.live``) are the ones to use.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from tickerlens.functions.time import MICROS
+from tickerlens.operators import rsi as R
+from tickerlens.operators import windows as W
+from tickerlens.operators.quotes import watch_symbols
+from tickerlens.plans.arrival import feed_quotes
+from tickerlens.sources.tables import read_watchlists
+
+BATCH_SECONDS = 60
+ARRIVAL_ORDER = ["file_time", "file_name", "line_no"]
+
+
+def _start_us(quotes: DataFrame, start: str | None) -> int | None:
+    if start is not None:
+        return quotes.sparkSession.sql(f"SELECT unix_micros(timestamp'{start}')").first()[0]
+    return quotes.agg(F.min(F.unix_micros("file_time"))).first()[0]
+
+
+def with_batch_end(quotes: DataFrame, start_us: int, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
+    """Add ``batch_end``: the end of the processing batch a quote's file arrived in."""
+    step = batch_seconds * MICROS
+    idx = F.greatest(F.ceil((F.unix_micros("file_time") - F.lit(start_us)) / F.lit(step)), F.lit(1))
+    return quotes.withColumn("batch_end", F.timestamp_micros(F.lit(start_us) + idx * F.lit(step)))
+
+
+def _watched_batches(spark: SparkSession, data_dir: str, list_name: str, start: str | None):
+    syms = watch_symbols(read_watchlists(spark, data_dir), list_name)
+    q = feed_quotes(spark, data_dir).where(F.col("symbol").isin(syms))
+    start_us = _start_us(q, start)
+    if start_us is None:
+        return None, None
+    return with_batch_end(q, start_us), start_us
+
+
+def _job_windows(batched: DataFrame, start_us: int, length: int, slide: int) -> DataFrame:
+    """Each quote once per window (end t = start + k * slide) with t - length < batch_end <= t."""
+    per = length // slide
+    slide_us, b = slide * MICROS, F.unix_micros("batch_end") - F.lit(start_us)
+    first_k = F.ceil(b / F.lit(slide_us))
+    ends = F.sequence(first_k, first_k + F.lit(per - 1))
+    return batched.select("*", F.explode(ends).alias("_k")).select(
+        "*", F.timestamp_micros(F.lit(start_us) + F.col("_k") * F.lit(slide_us)).alias("window_end"))
+
+
+def processing_time_profit(spark: SparkSession, data_dir: str, list_name: str = "core",
+                           start: str | None = None) -> DataFrame:
+    """Profit (10 min every 5) and volume (10 min every 10) windows over arrival batches."""
+    batched, start_us = _watched_batches(spark, data_dir, list_name, start)
+    if batched is None:
+        return spark.createDataFrame([], "report string, window_end timestamp, symbol string, avg_open double, "
+                                         "avg_close double, profit double, volume double, n long, rank int")
+    pw = _job_windows(batched, start_us, 600, 300).groupBy("window_end", "symbol").agg(
+        F.avg("open").alias("avg_open"), F.avg("close").alias("avg_close"), F.count(F.lit(1)).alias("n"))
+    pw = W.rank_within(pw.withColumn("profit", F.col("avg_close") - F.col("avg_open")), ["window_end"],
+                       W.profit_order())
+    vw = _job_windows(batched, start_us, 600, 600).groupBy("window_end", "symbol").agg(
+        F.sum("volume").alias("volume"), F.count(F.lit(1)).alias("n"))
+    vw = W.rank_within(vw, ["window_end"], W.volume_order())
+    cols = ["report", "window_end", "symbol", "avg_open", "avg_close", "profit", "volume", "n", "rank"]
+    return (pw.withColumn("report", F.lit("profit")).withColumn("volume", F.lit(None).cast("double")).select(cols)
+            .unionByName(vw.withColumn("report", F.lit("volume"))
+                         .withColumn("avg_open", F.lit(None).cast("double"))
+                         .withColumn("avg_close", F.lit(None).cast("double"))
+                         .withColumn("profit", F.lit(None).cast("double")).select(cols)))
+
+
+def _fold(period: int):
+    """Per symbol: fold batch summaries (k quotes, last close) into the running state."""
+    def step(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("batch_end", kind="mergesort").reset_index(drop=True)
+        out_n = np.empty(len(pdf), dtype=np.int64)
+        out_g, out_l = np.empty(len(pdf)), np.empty(len(pdf))
+        n, g, lo, close = 0, 0.0, 0.0, None
+        for i, r in enumerate(pdf.itertuples(index=False)):
+            if close is None:
+                n, g, lo = int(r.k), r.first_gain, r.first_loss
+            else:
+                change = r.close - close
+                gain, loss = max(change, 0.0), max(-change, 0.0)
+                n += int(r.k)
+                if n < period:
+                    g, lo = g + gain, lo + loss
+                elif n == period:
+                    g, lo = (g + gain) / period, (lo + loss) / period
+                else:
+                    g, lo = ((period - 1) * g + gain) / period, ((period - 1) * lo + loss) / period
+            close = r.close
+            out_n[i], out_g[i], out_l[i] = n, g, lo
+        res = pdf[["symbol", "batch_end", "k", "close"]].copy()
+        res["n"], res["avg_gain"], res["avg_loss"] = out_n, out_g, out_l
+        return res
+    return step
+
+
+def batch_timed_rsi(spark: SparkSession, data_dir: str, list_name: str = "core", start: str | None = None,
+                    period: int = R.DEFAULT_PERIOD) -> DataFrame:
+    """RSI as the original streaming reducer computed it, one step per symbol and 60-second batch.
+
+    Inside a batch the quotes of a symbol fold in arrival order into k (their
+    number), the last close and, for the symbol's first batch only, the gains
+    and losses among them.  Across batches each batch is one net change from
+    the previous close while the count grows by k, so the count can pass the
+    seed point without stopping on it, as the original did.  Work is grouped
+    by (symbol, batch) first; the per-symbol fold then runs over one row per
+    batch, so its size follows the time span, not the number of quotes.
+    """
+    batched, _ = _watched_batches(spark, data_dir, list_name, start)
+    schema = T.StructType([
+        T.StructField("symbol", T.StringType()), T.StructField("batch_end", T.TimestampType()),
+        T.StructField("k", T.LongType()), T.StructField("close", T.DoubleType()),
+        T.StructField("n", T.LongType()), T.StructField("avg_gain", T.DoubleType()),
+        T.StructField("avg_loss", T.DoubleType())])
+    if batched is None:
+        return R.with_rsi(spark.createDataFrame([], schema), period)
+    within = R.smoothed(batched.select("symbol", "batch_end", *ARRIVAL_ORDER, "close"),
+                        ["symbol", "batch_end"], ARRIVAL_ORDER, period=period)
+    per_batch = within.groupBy("symbol", "batch_end").agg(
+        F.count(F.lit(1)).alias("k"),
+        F.max_by(F.struct("close", "avg_gain", "avg_loss"), F.struct(*ARRIVAL_ORDER)).alias("last"))
+    summary = per_batch.select("symbol", "batch_end", "k", F.col("last.close").alias("close"),
+                               F.col("last.avg_gain").alias("first_gain"), F.col("last.avg_loss").alias("first_loss"))
+    folded = summary.groupBy("symbol").applyInPandas(_fold(period), schema)
+    return R.with_rsi(folded, period)
