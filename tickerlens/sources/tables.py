@@ -30,8 +30,25 @@ def read_watchlists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw feed as a table: line_id, file_name, line_no, file_time, value."""
-    return read_table(spark, data_dir, "feed_lines")
+    """The raw feed as a table: line_id, file_name, line_no, file_time, value.
+
+    Validating and parsing a line is CPU work; see ``spread``.
+    """
+    return spread(read_table(spark, data_dir, "feed_lines"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the source comes in fewer splits.
+
+    A table written as one large row group is read by a single task; for
+    CPU-heavy per-row work (JSON parsing) the rows are first dealt out
+    round-robin.  A source with at least as many splits as cores is left as
+    it is, so large inputs pay no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
