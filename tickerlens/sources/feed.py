@@ -96,8 +96,10 @@ def _field_text(e: Column, path: str) -> Column:
 
 def _element(e: Column, i: Column) -> Column:
     """Everything later steps need from one array element, extracted once."""
-    obj = F.try_variant_get(e, "$", "map<string,variant>")
-    price = F.try_variant_get(e, "$.priceData", "map<string,variant>")
+    # Casting to a one-field struct succeeds exactly for JSON objects (an empty
+    # one included) and is cheaper than building a map of every property.
+    obj = F.try_variant_get(e, "$", "struct<symbol:variant>")
+    price = F.try_variant_get(e, "$.priceData", "struct<open:variant>")
     return F.struct(
         i.cast("int").alias("element"),
         obj.isNotNull().alias("is_obj"),
