@@ -116,6 +116,59 @@ SELECT symbol, count(*) AS windows_led, sum(volume) AS total_volume
 FROM ({VOLUME_RANKING_SQL}) r WHERE rank = 1 GROUP BY symbol
 """
 
+CORE_SYMBOLS_SQL = "SELECT DISTINCT symbol FROM watchlists WHERE list_name = 'core' AND symbol IS NOT NULL"
+
+# Every snapshot of U times every core symbol, zero placeholders where absent.
+FILLED_SNAPSHOTS_SQL = f"""
+WITH u AS ({LAST_QUOTE_SQL}),
+     w AS ({CORE_SYMBOLS_SQL}),
+     s AS (SELECT snapshot_id, max(ts) AS snap_ts FROM u GROUP BY snapshot_id)
+SELECT s.snapshot_id, w.symbol, coalesce(u.ts, s.snap_ts) AS ts,
+       coalesce(u.open, 0.0) AS open, coalesce(u.high, 0.0) AS high, coalesce(u.low, 0.0) AS low,
+       coalesce(u.close, 0.0) AS close, coalesce(u.volume, 0.0) AS volume, u.snapshot_id IS NOT NULL AS present
+FROM s CROSS JOIN w LEFT JOIN u ON u.snapshot_id = s.snapshot_id AND u.symbol = w.symbol
+"""
+
+COMBINED_RESULTS_SQL = f"""
+SELECT m.list_name, p.window_start, p.window_end, p.symbol, p.avg_open, p.avg_close, p.profit, p.n
+FROM ({WINDOW_PROFIT_SQL}) p
+JOIN (SELECT DISTINCT list_name, symbol FROM watchlists
+      WHERE list_name IN ('core', 'wide') AND symbol IS NOT NULL) m USING (symbol)
+"""
+
+WATCHLIST_PROFIT_RANKING_SQL = f"""
+SELECT list_name, window_start, window_end, symbol, profit, n,
+       CAST(row_number() OVER (PARTITION BY list_name, window_start
+            ORDER BY round(profit, 6) DESC NULLS LAST, symbol) AS INTEGER) AS rank
+FROM (SELECT m.list_name, p.* FROM ({WINDOW_PROFIT_SQL}) p
+      JOIN (SELECT DISTINCT list_name, symbol FROM watchlists WHERE symbol IS NOT NULL) m USING (symbol)) x
+"""
+
+
+def _idle_grid_sql(windows_sql: str, slide_s: int, length_s: int) -> str:
+    """Every window start from the earliest to the latest in ``windows_sql``, times every core symbol."""
+    return f"""
+WITH v AS (SELECT * FROM ({windows_sql}) x WHERE symbol IN ({CORE_SYMBOLS_SQL})),
+     b AS (SELECT min(epoch_us(window_start)) AS lo, max(epoch_us(window_start)) AS hi FROM v),
+     g AS (SELECT make_timestamp(unnest(range(lo, hi + 1, {slide_s * 1_000_000}))) AS window_start
+           FROM b WHERE lo IS NOT NULL),
+     grid AS (SELECT g.window_start, make_timestamp(epoch_us(g.window_start) + {length_s * 1_000_000}) AS window_end,
+                     w.symbol FROM g CROSS JOIN ({CORE_SYMBOLS_SQL}) w)
+"""
+
+
+IDLE_VOLUME_WINDOWS_SQL = _idle_grid_sql(WINDOW_VOLUME_SQL, 600, 600) + """
+SELECT grid.window_start, grid.window_end, grid.symbol, coalesce(v.volume, 0.0) AS volume,
+       coalesce(v.n, 0) AS n
+FROM grid LEFT JOIN v ON v.window_start = grid.window_start AND v.symbol = grid.symbol
+"""
+
+IDLE_PROFIT_WINDOWS_SQL = _idle_grid_sql(WINDOW_PROFIT_SQL, 300, 600) + """
+SELECT grid.window_start, grid.window_end, grid.symbol, v.avg_open, v.avg_close, v.profit,
+       coalesce(v.n, 0) AS n
+FROM grid LEFT JOIN v ON v.window_start = grid.window_start AND v.symbol = grid.symbol
+"""
+
 # Query name -> reference SQL, for the analyses above.
 REFERENCE_SQL = {
     "quote_dedup": QUOTE_DEDUP_SQL,
@@ -135,4 +188,9 @@ REFERENCE_SQL = {
     "volume_ranking_hourly": VOLUME_RANKING_HOURLY_SQL,
     "profit_leader_counts": PROFIT_LEADER_COUNTS_SQL,
     "volume_leader_counts": VOLUME_LEADER_COUNTS_SQL,
+    "filled_snapshots": FILLED_SNAPSHOTS_SQL,
+    "combined_results": COMBINED_RESULTS_SQL,
+    "watchlist_profit_ranking": WATCHLIST_PROFIT_RANKING_SQL,
+    "idle_volume_windows": IDLE_VOLUME_WINDOWS_SQL,
+    "idle_profit_windows": IDLE_PROFIT_WINDOWS_SQL,
 }
