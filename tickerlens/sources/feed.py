@@ -164,16 +164,29 @@ def last_per_symbol(quotes: Column) -> Column:
 
 
 def rejects(validated: DataFrame) -> DataFrame:
-    return validated.where(F.col("reason").isNotNull()).select(
-        "line_id", "file_name", "line_no", "reason", "value")
+    """The rejected lines with their reason.
+
+    Written as an explode of a one-element array for rejected lines (empty
+    otherwise) rather than a filter: a filter on ``reason`` would be pushed
+    into the scan and parse every line's JSON a second time there.
+    """
+    rejected = F.when(F.col("reason").isNotNull(), F.array(F.struct("reason", "value"))).otherwise(
+        F.array().cast("array<struct<reason:string,value:string>>"))
+    ex = validated.select("line_id", "file_name", "line_no", F.explode(rejected).alias("r"))
+    return ex.select("line_id", "file_name", "line_no", F.col("r.reason").alias("reason"),
+                     F.col("r.value").alias("value"))
 
 
 def parsed_quotes(validated: DataFrame, last_only: bool = False,
                   line_cols: tuple[str, ...] = ("line_id",)) -> DataFrame:
-    """One row per quote element of the accepted lines (optionally last per symbol)."""
-    ok = validated.where(F.col("reason").isNull())
+    """One row per quote element of the accepted lines (optionally last per symbol).
+
+    Rejected lines carry no quotes, and exploding a null gives no rows, so no
+    filter on ``reason`` is needed.  A filter would be pushed into the scan
+    and make every line's JSON be parsed twice.
+    """
     q = last_per_symbol(F.col("quotes")) if last_only else F.col("quotes")
-    ex = ok.select(*line_cols, F.explode(q).alias("q"))
+    ex = validated.select(*line_cols, F.explode(q).alias("q"))
     return ex.select(*line_cols, F.col("q.element").alias("element"), F.col("q.symbol").alias("symbol"),
                      F.col("q.ts").alias("ts"), *[F.col(f"q.{f}").alias(f) for f in PRICE_FIELDS])
 
