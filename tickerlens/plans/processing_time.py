@@ -1,7 +1,8 @@
-"""The original job's processing-time analyses, replayed over the feed's arrival times.
+"""Processing-time analyses, replayed over the feed's arrival times.
 
-The original live job cut its input into 60-second batches by wall clock,
-from the moment it started, and computed its windows over those batches:
+A micro-batch (DStream-style) quote job cuts its input into 60-second
+batches by wall clock, from the moment it starts, and computes its windows
+over those batches:
 profit over 10 minutes every 5 minutes and volume over 10 minutes every 10,
 both aligned to the job start rather than to the clock, and RSI by folding
 each batch of a symbol into its running state as one step.  Here a feed file
@@ -9,7 +10,7 @@ counts in the batch during which it arrived: the batch ending at
 ``start + 60 s * ceil((file_time - start) / 60 s)``.  ``start`` defaults to
 the earliest arrival.
 
-These analyses exist to compare with the original job's output; the event
+These analyses exist to compare with the output of such a job; the event
 time analyses (``plans.quotes``, ``streaming.live``) are the ones to use.
 """
 
@@ -116,13 +117,13 @@ def _fold(period: int):
 
 def batch_timed_rsi(spark: SparkSession, data_dir: str, list_name: str = "core", start: str | None = None,
                     period: int = R.DEFAULT_PERIOD) -> DataFrame:
-    """RSI as the original streaming reducer computed it, one step per symbol and 60-second batch.
+    """RSI as a batch-at-a-time streaming reducer computes it, one step per symbol and 60-second batch.
 
     Inside a batch the quotes of a symbol fold in arrival order into k (their
     number), the last close and, for the symbol's first batch only, the gains
     and losses among them.  Across batches each batch is one net change from
     the previous close while the count grows by k, so the count can pass the
-    seed point without stopping on it, as the original did.  Work is grouped
+    seed point without stopping on it, as such a reducer does.  Work is grouped
     by (symbol, batch) first; the per-symbol fold then runs over one row per
     batch, so its size follows the time span, not the number of quotes.
     """

@@ -1,4 +1,4 @@
-"""Report text lines, in the layout of the original console/text reports.
+"""Report text lines, in the layout of the console and text reports.
 
 * profit: ``(AvgOpen:<d> AvgClose:<d> MaxProfit:<d> Count:<n>,<symbol>)``
 * RSI, ready: ``(<symbol>,<rsi>)``
