@@ -45,10 +45,13 @@ def spread(df: DataFrame) -> DataFrame:
     round-robin.  A source with at least as many splits as cores is left as
     it is, so large inputs pay no shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the source's own splits.
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
