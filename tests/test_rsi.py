@@ -80,3 +80,26 @@ def test_rsi_latest_is_last_row(spark, odd_dir):
     got = spark_frame(RP.rsi_latest(spark, odd_dir))
     cols = ["symbol", "ts", "close", "avg_gain", "avg_loss", "n", "ready", "rsi"]
     assert_same_rows(got[cols], last[cols])
+
+
+def test_rsi_readout_matches_asof_fill(spark, odd_dir):
+    from tickerlens.operators.quotes import watch_symbols
+    from tickerlens.sources.tables import read_watchlists
+    syms = watch_symbols(read_watchlists(spark, odd_dir), "core")
+    rows = spark_frame(RP.rsi(spark, odd_dir))
+    rows = rows[rows.symbol.isin(syms)].sort_values(["ts", "snapshot_id"], kind="mergesort")
+    last_end = rows.ts.max().floor("min") + pd.Timedelta(minutes=1)
+    parts = []
+    for sym, g in rows.groupby("symbol"):
+        first_end = g.ts.min().floor("min") + pd.Timedelta(minutes=1)
+        grid = pd.DataFrame({"minute_end": pd.date_range(first_end, last_end, freq="min")})
+        grid["minute_end"] = grid.minute_end.astype(g.ts.dtype)
+        m = pd.merge_asof(grid, g, left_on="minute_end", right_on="ts", direction="backward",
+                          allow_exact_matches=False)
+        parts.append(m.assign(symbol=sym))
+    cols = ["symbol", "minute_end", "close", "avg_gain", "avg_loss", "n", "ready", "rsi"]
+    expect = pd.concat(parts)[cols]
+    expect["n"] = expect["n"].astype("int64")
+    expect["ready"] = expect["ready"].astype(bool)
+    got = spark_frame(RP.rsi_readout(spark, odd_dir))
+    assert_same_rows(got[cols], expect)
