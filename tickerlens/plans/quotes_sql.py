@@ -169,6 +169,14 @@ SELECT grid.window_start, grid.window_end, grid.symbol, v.avg_open, v.avg_close,
 FROM grid LEFT JOIN v ON v.window_start = grid.window_start AND v.symbol = grid.symbol
 """
 
+# The ten symbols with the largest total volume; the Spark analysis sums exactly, so no error term.
+APPROX_VOLUME_LEADERS_SQL = f"""
+SELECT symbol, est_volume,
+       CAST(row_number() OVER (ORDER BY est_volume DESC NULLS LAST, symbol) AS INTEGER) AS rank
+FROM (SELECT symbol, sum(volume) AS est_volume FROM ({LAST_QUOTE_SQL}) u GROUP BY symbol) t
+QUALIFY rank <= 10
+"""
+
 # Query name -> reference SQL, for the analyses above.
 REFERENCE_SQL = {
     "quote_dedup": QUOTE_DEDUP_SQL,
@@ -193,4 +201,5 @@ REFERENCE_SQL = {
     "watchlist_profit_ranking": WATCHLIST_PROFIT_RANKING_SQL,
     "idle_volume_windows": IDLE_VOLUME_WINDOWS_SQL,
     "idle_profit_windows": IDLE_PROFIT_WINDOWS_SQL,
+    "approx_volume_leaders": APPROX_VOLUME_LEADERS_SQL,
 }
