@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
@@ -89,19 +89,17 @@ def blocks(postings: DataFrame, key: str, item: str, size: int) -> DataFrame:
     """Deal out the buckets of an inverted index as blocks of bounded size.
 
     ``postings`` holds one row per (key, item).  Buckets of one item are left
-    out.  A bucket of more than ``size`` items is cut into chunks and every
-    pair of chunks becomes a block, so each two items of a bucket meet in a
-    block, whatever the size of the bucket, and no block exceeds about twice
-    ``size``.  Returns (key, lo, hi, chunk, item); ``lo = hi`` only where the
-    bucket is a single chunk.
+    out.  A bucket of more than ``size`` items is cut into chunks; every chunk
+    and every pair of chunks becomes a block, so no block exceeds about twice
+    ``size``, whatever the size of the bucket.  Returns (key, lo, hi, chunk,
+    item).  Items of one chunk meet where ``lo = hi``, others where ``lo`` and
+    ``hi`` are their chunks.
     """
     counts = postings.groupBy(key).agg(F.count("*").alias("_n")).where("_n > 1")
     chunks = F.ceil(F.col("_n") / F.lit(size)).cast("int")
     both = postings.join(counts, key).withColumn("_k", chunks)
     both = both.withColumn("chunk", F.pmod(F.xxhash64(item, F.lit(7)), F.col("_k")).cast("int"))
-    others = F.when(F.col("_k") == 1, F.array(F.lit(0))).otherwise(
-        F.filter(F.sequence(F.lit(0), F.col("_k") - 1), lambda c: c != F.col("chunk")))
-    both = both.withColumn("_other", F.explode(others))
+    both = both.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_k") - 1)))
     return both.select(key, F.least("chunk", "_other").alias("lo"), F.greatest("chunk", "_other").alias("hi"), "chunk", item)
 
 

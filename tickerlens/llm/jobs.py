@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, decontamination, secret_scan, simhash, toxicity
+from tickerlens.llm import bpe, decontamination, language, packing, secret_scan, simhash, toxicity, vectors
 from tickerlens.llm.common import in_fold
 
 TOXIC_FROM = 0.7
@@ -50,3 +50,21 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold at least half of the words of a benchmark item."""
     return decontamination.contaminated(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as training sequences of 4,096 token ids."""
+    return packing.pack(table(spark, data_dir, "documents"), packing.load_ranks(), end_id=50256, length=4096)
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate embeddings within each label, linked at a cosine of 0.98."""
+    return vectors.near_duplicates(table(spark, data_dir, "embeddings"), cosine=0.98)
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from three quarters of the ids."""
+    docs = table(spark, data_dir, "documents")
+    held_out = in_fold(F.col("doc_id"), 4, 2)
+    tables = language.train(docs.where(~held_out))
+    return language.predict(docs, tables).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
