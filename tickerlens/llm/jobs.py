@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, decontamination, language, packing, secret_scan, simhash, toxicity, vectors
+from tickerlens.llm import bpe, decontamination, language, ngram, packing, repeats, secret_scan, simhash, toxicity, vectors
 from tickerlens.llm.common import in_fold
 
 TOXIC_FROM = 0.7
@@ -68,3 +68,15 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = in_fold(F.col("doc_id"), 4, 2)
     tables = language.train(docs.where(~held_out))
     return language.predict(docs, tables).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language model scores of every document, learned from six sevenths of the ids."""
+    made = ngram.score(table(spark, data_dir, "documents"), ~in_fold(F.col("id"), 7, 2))
+    return made.select("doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document without the passages of 20 words that an earlier place holds."""
+    made = repeats.without_repeats(table(spark, data_dir, "documents"), window=20)
+    return made.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
