@@ -95,28 +95,33 @@ def token_counts(docs: DataFrame, training: Column, id_col: str, text_col: str)
             before = np.concatenate([[np.uint64(END)], tokens[:-1]])
             yield first, offsets + np.arange(len(offsets)), tokens, mixed(mixed(before) + tokens)
 
-    def counted(rows: pa.Table) -> tuple[list, np.ndarray, np.ndarray]:
-        """The slices, the distinct hashes, and how often the chunk's training texts hold them."""
-        slices = list(grams(rows))
+    def counted(rows: pa.Table) -> tuple[list, np.ndarray, np.ndarray, np.ndarray]:
+        """First rows and text borders, the number of every token's and pair's hash, the
+        distinct hashes, and how often the chunk's training texts hold them."""
         known = rows["training"].to_numpy()
-        every = np.concatenate([h for s in slices for h in s[2:]])
-        used = np.concatenate([np.repeat(known[first:first + len(at) - 1], np.diff(at)) for first, at, *_ in slices for _ in range(2)])
-        hashes, kind = np.unique(every, return_inverse=True)
-        return slices, hashes, np.bincount(kind, weights=used, minlength=len(hashes)).astype(np.int64)
-
-    known = totals(chunks, lambda rows: counted(rows)[1:])
+        borders, every, used = [], [], []
+        for first, at, *both in grams(rows):
+            borders.append((first, at))
+            every += both
+            used += 2 * [np.repeat(known[first:first + len(at) - 1], np.diff(at))]
+        hashes, kind = np.unique(np.concatenate(every), return_inverse=True)
+        every.clear()
+        own = np.bincount(kind[np.concatenate(used)], minlength=len(hashes))
+        return borders, kind.astype(np.int32), hashes, own
+
+    known = totals(chunks, lambda rows: counted(rows)[2:])
     fields = "id long, training boolean, single binary, pair binary, kinds double, cells array<struct<cell: long, n: long>>"
     cell_type = pa.list_(pa.struct([("cell", pa.int64()), ("n", pa.int64())]))
 
     def look_up(rows: pa.Table, sums: pa.Table) -> pa.Table:
-        slices, hashes, own = counted(rows)
+        borders, kind, _, own = counted(rows)
         total = in_order(sums)
+        rest = total - own
         training = rows["training"].to_numpy()
         singles, pairs, kinds, cells = [], [], [], np.zeros(0, dtype=np.int64)
-        for first, at, *both in slices:
-            place = [np.searchsorted(hashes, h) for h in both]
+        for first, at in borders:
+            place, kind = np.split(kind[:2 * at[-1]], 2), kind[2 * at[-1]:]
             single, pair = (total[p] for p in place)
-            rest = total - own
             alone, after = (rest[p] for p in place)
             context = np.roll(alone, 1)
             context[at[:-1]] = alone[at[1:] - 1]
