@@ -145,3 +145,46 @@ def test_reject_summary_counts(spark, odd_dir):
     expect = rej.groupby(["file_name", "reason"]).size().rename("lines").reset_index()
     expect["total_lines"] = expect.file_name.map(lines.groupby("file_name").size())
     assert_same_rows(summary[["file_name", "reason", "lines", "total_lines"]], expect)
+
+
+def _array(*quotes):
+    return json.dumps(list(quotes))
+
+
+def _valid(**changes):
+    return {"symbol": "AA", "timestamp": "2026-03-02 09:30:59", "priceData": {"close": 2}} | changes
+
+
+def test_lines_with_more_than_one_value(spark):
+    # Lines made up for the test: text after a value, repeated keys, second 60.
+    one = _array(_valid())
+    values = [one + one, one + " ]", '{"a": 1} junk', one + "  ", one[:-1] + ",]", '{"a": 1}', "[]", "[] []", "",
+              '[{"symbol": "XX", "symbol": "AA", "timestamp": "2026-03-02 09:30:00", "priceData": {"close": 1, "close": 3}}]',
+              _array(_valid(timestamp="2026-03-02 09:30:60")), _array(_valid(timestamp="2026-02-30 09:30:00"))]
+    lines = spark.createDataFrame([(i, "f", i, v) for i, v in enumerate(values)], "line_id long, file_name string, line_no int, value string")
+    found = {r.line_id: r for r in FD.validate_lines(lines).collect()}
+    for i, value in enumerate(values):
+        reason, quotes = judge(value)
+        assert found[i].reason == reason, value
+        assert [(q.symbol, q.close) for q in found[i].quotes or []] == [(q[1], q[6]) for q in quotes]
+
+
+def test_file_names_and_last_newline(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    (tmp_path / "a b" / "c+d%.json").write_text("one\n\n two\n\n")
+    (tmp_path / "plain.json").write_text("x")
+    found = sorted((r.file_name, r.line_no, r.value) for r in FD.scan_feed(spark, str(tmp_path)).collect())
+    assert found == [("a b/c+d%.json", 1, "one"), ("a b/c+d%.json", 2, ""), ("a b/c+d%.json", 3, " two"), ("a b/c+d%.json", 4, ""), ("plain.json", 1, "x")]
+
+
+def test_ingest_stops_at_a_rejected_line(spark, tmp_path):
+    from tickerlens.reports.jobs import RejectedLinesError
+    from tickerlens.sources.ingest import ingest_feed
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    (feed / "good.json").write_text(_array(_valid()) + "\n")
+    assert spark.read.parquet(ingest_feed(spark, str(feed), str(tmp_path / "out"))).count() == 1
+    (feed / "bad.json").write_text("[\n")
+    with pytest.raises(RejectedLinesError):
+        ingest_feed(spark, str(feed), str(tmp_path / "none"))
+    assert not (tmp_path / "none").exists()

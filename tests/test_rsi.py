@@ -85,7 +85,7 @@ def test_rsi_latest_is_last_row(spark, odd_dir):
 def test_rsi_readout_matches_asof_fill(spark, odd_dir):
     from tickerlens.operators.quotes import watch_symbols
     from tickerlens.sources.tables import read_watchlists
-    syms = watch_symbols(read_watchlists(spark, odd_dir), "core")
+    syms = [r.symbol for r in watch_symbols(read_watchlists(spark, odd_dir), "core").collect()]
     rows = spark_frame(RP.rsi(spark, odd_dir))
     rows = rows[rows.symbol.isin(syms)].sort_values(["ts", "snapshot_id"], kind="mergesort")
     last_end = rows.ts.max().floor("min") + pd.Timedelta(minutes=1)
@@ -103,3 +103,11 @@ def test_rsi_readout_matches_asof_fill(spark, odd_dir):
     expect["ready"] = expect["ready"].astype(bool)
     got = spark_frame(RP.rsi_readout(spark, odd_dir))
     assert_same_rows(got[cols], expect)
+
+
+def test_rsi_of_a_long_flat_series_stays(spark):
+    closes = [10 + (i * 7 % 5) for i in range(12)] + [12.0] * 10_000
+    series = spark.createDataFrame([("AA", i, float(c)) for i, c in enumerate(closes)], "symbol string, ts long, close double")
+    rows = {r.ts: r.rsi for r in R.rsi(series, ["symbol"], ["ts"]).collect()}
+    assert 0 < rows[13] < 100
+    assert all(abs(rows[i] - rows[13]) < 1e-6 for i in range(13, len(closes)))

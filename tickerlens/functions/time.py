@@ -36,7 +36,7 @@ def parse_seconds(duration: str | int) -> int:
 
 
 # "yyyy-MM-dd HH:mm:ss", the only accepted form of a feed timestamp.
-FEED_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+FEED_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:[0-5]\d$"
 
 
 def parse_feed_time(s: Column | str) -> Column:
@@ -47,7 +47,7 @@ def parse_feed_time(s: Column | str) -> Column:
     """
     col = F.col(s) if isinstance(s, str) else s
     ok = col.rlike(FEED_TIME_PATTERN)
-    parts = [F.regexp_extract(col, FEED_TIME_PATTERN, i).cast("int") for i in range(1, 7)]
+    parts = [F.substring(col, at, size).try_cast("int") for at, size in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2), (18, 2))]
     made = F.try_make_timestamp(*parts[:5], parts[5].cast("decimal(16,6)"), F.lit("UTC"))
     return F.when(ok, made)
 

@@ -15,8 +15,8 @@ one symbol can hold a large share of all quotes.  Instead:
    a small fold over the summaries gives each segment its starting G.
 4. A final pass applies everything row by row inside each task.
 
-Summary tables hold one row per segment (at most tasks + keys rows); they
-are broadcast only below a size bound, and joined by shuffle beyond it.
+Summary tables hold one row per segment (at most tasks + keys rows); Spark
+chooses how to join them by their size.
 Within a task the work is vectorised with numpy over Arrow batches, carrying
 state between batches, so memory stays bounded by the batch size.
 """
@@ -36,33 +36,40 @@ from tickerlens.session import checkpoint_dir
 
 ship_by_value(__name__)
 
-# Summary tables larger than this are joined by shuffle instead of broadcast.
-MAX_BROADCAST_SEGMENTS = 1_000_000
-
 PART = "_part"
+#: Averages are kept from fading below this, see ``rescaled``.
+TINY = 1e-100
+
+
+def rescaled(*values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keep averages that fade together from reaching zero: where all are below TINY, one factor lifts the largest to it.
+
+    While closes are equal, both averages shrink by the same factor and only their
+    ratio matters; after any change, values this small no longer count.
+    """
+    top = np.maximum.reduce(values)
+    scale = np.where((top > 0) & (top < TINY), TINY / np.where(top > 0, top, 1.0), 1.0)
+    return tuple(v * scale for v in values)
 
 
-def segmented_affine_scan(a: np.ndarray, b: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Prefix composition of affine steps x -> a*x + b, restarting at ``start``.
+def segmented_affine_scan(a: np.ndarray, gains: np.ndarray, losses: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Prefix composition of affine steps x -> a*x + b for gains and losses, restarting at ``start``.
 
-    Returns (A, B) per row such that the value after row i equals
-    ``A[i] * x0 + B[i]``, with x0 the value before the row's segment.  Uses a
-    log-depth (Hillis-Steele) scan, so it stays vectorised.
+    Returns (A, Bg, Bl) per row such that the average gain after row i equals
+    ``A[i] * g0 + Bg[i]``, with g0 the average before the row's segment, and likewise for
+    losses.  Uses a log-depth (Hillis-Steele) scan, so it stays vectorised.
     """
-    A = a.astype(np.float64, copy=True)
-    B = b.astype(np.float64, copy=True)
+    A, G, L = (v.astype(np.float64, copy=True) for v in (a, gains, losses))
     f = start.astype(bool, copy=True)
-    m = len(A)
     d = 1
-    while d < m:
-        ai, bi, fi = A[d:], B[d:], f[d:]
-        ap, bp, fp = A[:-d], B[:-d], f[:-d]
-        new_a = np.where(fi, ai, ai * ap)
-        new_b = np.where(fi, bi, ai * bp + bi)
-        new_f = fi | fp
-        A[d:], B[d:], f[d:] = new_a, new_b, new_f
+    while d < len(A):
+        own, done = A[d:], f[d:]
+        steps = rescaled(*(np.where(done, now, own * before + add) for now, before, add in (
+            (own, A[:-d], 0.0), (G[d:], G[:-d], G[d:]), (L[d:], L[:-d], L[d:]))))
+        f[d:] = done | f[:-d]
+        A[d:], G[d:], L[d:] = steps
         d *= 2
-    return A, B
+    return A, G, L
 
 
 def smoothing_steps(n: np.ndarray, gain: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,8 +135,8 @@ def _schema_with(schema: T.StructType, extra: list[tuple[str, T.DataType]], drop
     return T.StructType(fields)
 
 
-def _join_segments(rows: DataFrame, info: DataFrame, keys: list[str], n_segments: int) -> DataFrame:
-    side = (F.broadcast(info) if n_segments <= MAX_BROADCAST_SEGMENTS else info).alias("_seg")
+def _join_segments(rows: DataFrame, info: DataFrame, keys: list[str]) -> DataFrame:
+    side = info.alias("_seg")
     left = rows.alias("_row")
     cond = reduce(lambda x, y: x & y,
                   [F.col(f"_row.{c}").eqNullSafe(F.col(f"_seg.{c}")) for c in [PART, *keys]])
@@ -163,22 +170,27 @@ def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
         F.coalesce(F.sum("_cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long").alias("_offset"),
         F.lag("_last").over(wk).alias("_prev"))
     info = info.checkpoint(eager=True)
-    n_segments = info.count()
 
     in_schema = ranged.schema
     if period is not None:
-        maps = _segment_maps(_join_segments(ranged, info, keys, n_segments).sortWithinPartitions(*[PART, *sort_cols]),
+        maps = _segment_maps(_join_segments(ranged, info, keys).sortWithinPartitions(*[PART, *sort_cols]),
                              keys, value, period)
         wf = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
         prior = F.collect_list(F.struct("_A", "_Bg", "_Bl")).over(wf)
         start = F.struct(F.lit(0.0).alias("g"), F.lit(0.0).alias("l"))
-        folded = F.aggregate(prior, start, lambda acc, s: F.struct(
-            (s["_A"] * acc["g"] + s["_Bg"]).alias("g"), (s["_A"] * acc["l"] + s["_Bl"]).alias("l")))
+
+        def fold(acc: Column, s: Column) -> Column:
+            g, lo = s["_A"] * acc["g"] + s["_Bg"], s["_A"] * acc["l"] + s["_Bl"]
+            top = F.greatest(g, lo)
+            scale = F.when((top > 0) & (top < TINY), F.lit(TINY) / top).otherwise(1.0)
+            return F.struct((g * scale).alias("g"), (lo * scale).alias("l"))
+
+        folded = F.aggregate(prior, start, fold)
         init = maps.select(PART, *keys, folded.alias("_init")).select(
             PART, *keys, F.col("_init.g").alias("_g0"), F.col("_init.l").alias("_l0"))
         info = info.join(init, [PART, *keys], "left").checkpoint(eager=True)
 
-    joined = _join_segments(ranged, info, keys, n_segments).sortWithinPartitions(*[PART, *sort_cols])
+    joined = _join_segments(ranged, info, keys).sortWithinPartitions(*[PART, *sort_cols])
     extra = [("n", T.LongType()), ("change", T.DoubleType()), ("gain", T.DoubleType()), ("loss", T.DoubleType())]
     if period is not None:
         extra += [("avg_gain", T.DoubleType()), ("avg_loss", T.DoubleType())]
@@ -200,16 +212,14 @@ def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
             if period is not None:
                 a, bg = smoothing_steps(bt.n, bt.gain, period)
                 _, bl = smoothing_steps(bt.n, bt.loss, period)
-                A, Bg = segmented_affine_scan(a, bg, bt.start)
-                _, Bl = segmented_affine_scan(a, bl, bt.start)
+                A, Bg, Bl = segmented_affine_scan(a, bg, bl, bt.start)
                 g0 = pdf["_g0"].to_numpy(dtype=np.float64)
                 l0 = pdf["_l0"].to_numpy(dtype=np.float64)
                 if bt.cont:
                     first = bt.group == 0
                     g0 = np.where(first, carry["g"], g0)
                     l0 = np.where(first, carry["l"], l0)
-                g = A * g0 + Bg
-                lo = A * l0 + Bl
+                g, lo = rescaled(A * g0 + Bg, A * l0 + Bl)
                 res["avg_gain"] = g
                 res["avg_loss"] = lo
             carry = bt.next_carry()
@@ -236,8 +246,7 @@ def _segment_maps(joined: DataFrame, keys: list[str], value: str, period: int) -
             bt = _Batch(pdf, keys, value, carry)
             a, bg = smoothing_steps(bt.n, bt.gain, period)
             _, bl = smoothing_steps(bt.n, bt.loss, period)
-            A, Bg = segmented_affine_scan(a, bg, bt.start)
-            _, Bl = segmented_affine_scan(a, bl, bt.start)
+            A, Bg, Bl = segmented_affine_scan(a, bg, bl, bt.start)
             last = np.r_[np.flatnonzero(bt.start)[1:] - 1, len(pdf) - 1]
             rows = pdf.iloc[last][[PART, *keys]].reset_index(drop=True)
             rows["_A"], rows["_Bg"], rows["_Bl"] = A[last], Bg[last], Bl[last]
@@ -246,6 +255,7 @@ def _segment_maps(joined: DataFrame, keys: list[str], value: str, period: int) -
                 rows.loc[0, "_Bg"] = rows.loc[0, "_A"] * pg + rows.loc[0, "_Bg"]
                 rows.loc[0, "_Bl"] = rows.loc[0, "_A"] * pl + rows.loc[0, "_Bl"]
                 rows.loc[0, "_A"] = rows.loc[0, "_A"] * pa
+                rows.loc[0, ["_A", "_Bg", "_Bl"]] = rescaled(*rows.loc[0, ["_A", "_Bg", "_Bl"]].to_numpy(dtype=float))
             elif pending is not None:
                 yield pending_row
             pending = (rows["_A"].iloc[-1], rows["_Bg"].iloc[-1], rows["_Bl"].iloc[-1])
@@ -257,7 +267,3 @@ def _segment_maps(joined: DataFrame, keys: list[str], value: str, period: int) -
             yield pending_row
 
     return joined.mapInPandas(maps, schema)
-
-
-def order_struct(cols: list[str]) -> Column:
-    return F.struct(*cols)

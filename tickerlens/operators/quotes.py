@@ -8,15 +8,12 @@ missing price or volume counts as 0.0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 PRICE_FIELDS = ("open", "high", "low", "close", "volume")
-
-# A watchlist is configuration, not data: it is read into the plan as a
-# literal list so that the symbol filter reaches the Parquet scan.  Lists
-# longer than this are refused rather than pulled into the driver.
-MAX_WATCHLIST_SIZE = 100_000
+#: Watched symbols: a Python list, or a table with a column ``symbol``.
+Symbols = list[str] | DataFrame
 
 U_COLUMNS = ["snapshot_id", "position", "symbol", "ts", *PRICE_FIELDS, "received_at"]
 
@@ -31,10 +28,8 @@ def _complete(quotes: DataFrame) -> DataFrame:
         F.col("symbol").isNotNull() & F.col("timestamp").isNotNull() & F.col("price_data").isNotNull())
 
 
-def _flatten(prefix: str | None = None) -> list[Column]:
-    def c(name: str) -> Column:
-        return F.col(f"{prefix}.{name}") if prefix else F.col(name)
-    return [F.coalesce(c(f"price_data.{f}"), F.lit(0.0)).alias(f) for f in PRICE_FIELDS]
+def _flatten() -> list[Column]:
+    return [F.coalesce(F.col(f"price_data.{f}"), F.lit(0.0)).alias(f) for f in PRICE_FIELDS]
 
 
 def typed_bars(quotes: DataFrame) -> DataFrame:
@@ -45,32 +40,40 @@ def typed_bars(quotes: DataFrame) -> DataFrame:
         *_flatten(), "received_at")
 
 
-def usable_quotes(quotes: DataFrame, symbols: list[str] | None = None) -> DataFrame:
+def symbol_table(spark: SparkSession, symbols: Symbols) -> DataFrame:
+    """Symbols as a table with one column, each once; a list or a frame with a column ``symbol``."""
+    if not isinstance(symbols, DataFrame):
+        symbols = spark.createDataFrame([(s,) for s in symbols], "symbol string")
+    return symbols.where(F.col("symbol").isNotNull()).select("symbol").distinct()
+
+
+def listed(rows: DataFrame, symbols: Symbols) -> DataFrame:
+    """The rows whose symbol is listed.  A Python list reaches the scan as a pushed filter."""
+    if isinstance(symbols, DataFrame):
+        return rows.join(symbols.select("symbol"), "symbol", "left_semi").select(rows.columns)
+    return rows.where(F.col("symbol").isin(list(symbols)))
+
+
+def usable_quotes(quotes: DataFrame, symbols: Symbols | None = None) -> DataFrame:
     """One quote per (snapshot_id, symbol): the highest position wins.
 
     Copies of a quote share (snapshot_id, position) and every value, so the
     highest-position pick also removes replays; the partial aggregation does
-    that before the shuffle.  With ``symbols`` the filter is applied first and
-    pushed into the scan.
+    that before the shuffle.  Each column is picked by itself: that keeps the
+    aggregation hash-based and lets unused columns be pruned from the scan.
     """
     src = _complete(quotes)
     if symbols is not None:
-        src = src.where(F.col("symbol").isin(list(symbols)))
-    best = src.groupBy("snapshot_id", "symbol").agg(
-        F.max_by(F.struct("position", "timestamp", "price_data", "received_at"), F.col("position")).alias("q"))
-    return best.select(
-        "snapshot_id", F.col("q.position").alias("position"), "symbol", F.col("q.timestamp").alias("ts"),
-        *_flatten("q"), F.col("q.received_at").alias("received_at"))
+        src = listed(src, symbols)
+    flat = src.select("snapshot_id", "symbol", "position", F.col("timestamp").alias("ts"), *_flatten(), "received_at")
+    best = flat.groupBy("snapshot_id", "symbol").agg(
+        F.max("position").alias("last"), *[F.max_by(c, "position").alias(c) for c in ("ts", *PRICE_FIELDS, "received_at")])
+    return best.withColumnRenamed("last", "position").select(*U_COLUMNS)
 
 
-def watch_symbols(watchlists: DataFrame, list_name: str = "core",
-                  max_size: int = MAX_WATCHLIST_SIZE) -> list[str]:
-    """Distinct non-null symbols of a named list, exactly as written."""
-    rows = (watchlists.where((F.col("list_name") == list_name) & F.col("symbol").isNotNull())
-            .select("symbol").distinct().limit(max_size + 1).collect())
-    if len(rows) > max_size:
-        raise ValueError(f"watchlist {list_name!r} has more than {max_size} symbols")
-    return sorted(r["symbol"] for r in rows)
+def watch_symbols(watchlists: DataFrame, list_name: str = "core") -> DataFrame:
+    """Distinct non-null symbols of a named list, exactly as written, as a table of any length."""
+    return watchlists.where((F.col("list_name") == list_name) & F.col("symbol").isNotNull()).select("symbol").distinct()
 
 
 def watchlist_quotes(quotes: DataFrame, watchlists: DataFrame, list_name: str = "core") -> DataFrame:
@@ -86,28 +89,16 @@ def watchlist_members(watchlists: DataFrame, list_names: list[str] | None = None
     return w.select("list_name", "symbol").distinct()
 
 
-def filled_snapshots(quotes: DataFrame, symbols: list[str]) -> DataFrame:
-    """Every snapshot times every watched symbol, with zero placeholders.
-
-    One aggregation per snapshot gathers its latest time and its quotes of
-    watched symbols (at most one per symbol, so bounded by the list size);
-    the grid is then made by exploding the list, with no join.
-    """
+def filled_snapshots(quotes: DataFrame, symbols: Symbols) -> DataFrame:
+    """Every snapshot times every watched symbol, with zero placeholders."""
     u = usable_quotes(quotes)
-    watched = F.col("symbol").isin(list(symbols))
-    per_snap = u.groupBy("snapshot_id").agg(
-        F.max("ts").alias("snap_ts"),
-        F.collect_list(F.when(watched, F.struct("symbol", "ts", *PRICE_FIELDS))).alias("wq"))
-    grid = per_snap.select(
-        "snapshot_id", "snap_ts", "wq",
-        F.explode(F.array(*[F.lit(s) for s in symbols])).alias("symbol"))
-    q = F.try_element_at(F.filter("wq", lambda x: x["symbol"] == F.col("symbol")), F.lit(1))
-    present = q.isNotNull()
-    return grid.select(
-        "snapshot_id", "symbol",
-        F.when(present, q["ts"]).otherwise(F.col("snap_ts")).alias("ts"),
-        *[F.when(present, q[f]).otherwise(F.lit(0.0)).alias(f) for f in PRICE_FIELDS],
-        present.alias("present"))
+    snapshots = u.groupBy("snapshot_id").agg(F.max("ts").alias("snap_ts"))
+    grid = snapshots.crossJoin(symbol_table(quotes.sparkSession, symbols))
+    own = u.select("snapshot_id", "symbol", "ts", *PRICE_FIELDS, F.lit(True).alias("present"))
+    return grid.join(own, ["snapshot_id", "symbol"], "left").select(
+        "snapshot_id", "symbol", F.coalesce("ts", "snap_ts").alias("ts"),
+        *[F.coalesce(f, F.lit(0.0)).alias(f) for f in PRICE_FIELDS],
+        F.coalesce("present", F.lit(False)).alias("present"))
 
 
 def bar_profit(u: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from tickerlens.functions.time import next_boundary
 from tickerlens.operators.ordered import ordered_series
+from tickerlens.operators.quotes import Symbols, listed
+from tickerlens.operators.windows import symbol_times
 
 DEFAULT_PERIOD = 10
 
@@ -58,7 +60,7 @@ def latest(rsi_rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
-def minute_readout(rsi_rows: DataFrame, order: list[str], symbols: list[str],
+def minute_readout(rsi_rows: DataFrame, order: list[str], symbols: Symbols,
                    step_seconds: int = 60) -> DataFrame:
     """Each symbol's latest RSI state at every minute end, repeated through quiet minutes.
 
@@ -69,15 +71,13 @@ def minute_readout(rsi_rows: DataFrame, order: list[str], symbols: list[str],
     the minute grid, whose size follows the time span, not the quote count.
     """
     value_cols = ["close", "avg_gain", "avg_loss", "n", "ready", "rsi"]
-    r = rsi_rows.where(F.col("symbol").isin(list(symbols)))
+    r = listed(rsi_rows, symbols)
     per_minute = r.groupBy("symbol", next_boundary("ts", step_seconds).alias("minute_end")).agg(
         F.max_by(F.struct(*value_cols), F.struct(*order)).alias("v"))
     firsts = per_minute.groupBy("symbol").agg(F.min("minute_end").alias("first_end"))
     bounds = per_minute.agg(F.min("minute_end").alias("lo"), F.max("minute_end").alias("hi"))
-    grid = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.make_dt_interval(secs=F.lit(step_seconds)))).alias("minute_end"))
-    grid = grid.select("minute_end", F.explode(F.array(*[F.lit(s) for s in symbols])).alias("symbol"))
-    grid = (grid.join(F.broadcast(firsts), "symbol")
+    grid = symbol_times(bounds, symbols, step_seconds, "minute_end")
+    grid = (grid.join(firsts, "symbol")
             .where(F.col("minute_end") >= F.col("first_end")).select("symbol", "minute_end"))
     j = grid.join(per_minute, ["symbol", "minute_end"], "left")
     w = Window.partitionBy("symbol").orderBy("minute_end").rowsBetween(Window.unboundedPreceding, 0)

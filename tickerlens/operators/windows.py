@@ -12,9 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerlens.functions.time import parse_seconds
+from tickerlens.functions.time import add_seconds, parse_seconds
+from tickerlens.operators.quotes import Symbols, symbol_table
 
 PROFIT_DECIMALS = 6
+#: Steps of a time grid that one row stands for while the grid is spread over the tasks.
+STRETCH = 256
 
 
 def _window(time_col: str, length: str | int, slide: str | int | None) -> Column:
@@ -88,41 +91,45 @@ def leader_counts(ranked: DataFrame, extra: dict[str, Column] | None = None) ->
     return ranked.where(F.col("rank") == 1).groupBy("symbol").agg(*aggs)
 
 
-def window_grid(windows: DataFrame, symbols: list[str], slide: str | int) -> DataFrame:
+def symbol_times(bounds: DataFrame, symbols: Symbols, step: int, name: str) -> DataFrame:
+    """Every time from ``lo`` to ``hi`` in steps of some seconds, for every symbol.
+
+    ``bounds`` is one row.  Its span is cut into stretches of ``STRETCH`` steps,
+    which are spread over the tasks before times and symbols are filled in.
+    """
+    spark = bounds.sparkSession
+    after = lambda steps: F.make_dt_interval(secs=F.lit(step * steps))
+    cut = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi", after(STRETCH))).alias("since"), "hi")
+    spread = cut.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "since")
+    until = F.least(F.col("since") + after(STRETCH - 1), "hi")
+    times = spread.select(F.explode(F.sequence("since", until, after(1))).alias(name))
+    return times.crossJoin(symbol_table(spark, symbols))
+
+
+def window_grid(windows: DataFrame, symbols: Symbols, slide: str | int) -> DataFrame:
     """Every window from the earliest to the latest start in ``windows``, for every symbol.
 
-    ``windows`` needs ``window_start``/``window_end`` columns.  The bounds are
-    one aggregate row; the grid is generated from it, so its size follows the
-    time span and the list, never the number of quotes.
+    ``windows`` needs ``window_start``/``window_end`` columns of equally long windows.
     """
-    step = parse_seconds(slide)
-    bounds = windows.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"),
-                         F.max(F.unix_micros("window_end") - F.unix_micros("window_start")).alias("len_us"))
-    grid = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", F.make_dt_interval(secs=F.lit(step)))).alias("window_start"),
-        "len_us")
-    grid = grid.select(
-        "window_start",
-        F.timestamp_micros(F.unix_micros("window_start") + F.col("len_us")).alias("window_end"),
-        F.explode(F.array(*[F.lit(s) for s in symbols])).alias("symbol"))
-    return grid
-
-
-def idle_profit_windows(watched: DataFrame, symbols: list[str], length: str | int = "10 minutes",
+    bounds = windows.agg(F.min("window_start").alias("lo"), F.max("window_start").alias("hi"))
+    return symbol_times(bounds, symbols, parse_seconds(slide), "window_start")
+
+
+def idle_profit_windows(watched: DataFrame, symbols: Symbols, length: str | int = "10 minutes",
                         slide: str | int = "5 minutes") -> DataFrame:
     """Window profit for every listed symbol in every window, n = 0 where empty."""
     prof = window_profit(watched, length, slide)
     grid = window_grid(prof, symbols, slide)
     j = grid.join(prof.drop("window_end"), ["window_start", "symbol"], "left")
-    return j.select("window_start", "window_end", "symbol", "avg_open", "avg_close", "profit",
+    return j.select("window_start", add_seconds("window_start", parse_seconds(length)).alias("window_end"), "symbol", "avg_open", "avg_close", "profit",
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))
 
 
-def idle_volume_windows(watched: DataFrame, symbols: list[str], length: str | int = "10 minutes") -> DataFrame:
+def idle_volume_windows(watched: DataFrame, symbols: Symbols, length: str | int = "10 minutes") -> DataFrame:
     """Window volume for every listed symbol in every window, 0 where nothing traded."""
     vol = window_volume(watched, length)
     grid = window_grid(vol, symbols, length)
     j = grid.join(vol.drop("window_end"), ["window_start", "symbol"], "left")
-    return j.select("window_start", "window_end", "symbol",
+    return j.select("window_start", add_seconds("window_start", parse_seconds(length)).alias("window_end"), "symbol",
                     F.coalesce("volume", F.lit(0.0)).alias("volume"),
                     F.coalesce("n", F.lit(0)).cast("bigint").alias("n"))

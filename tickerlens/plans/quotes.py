@@ -16,11 +16,11 @@ from tickerlens.sources.tables import read_quotes, read_watchlists
 CORE = "core"
 
 
-def _u(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+def _u(spark: SparkSession, data_dir: str, symbols: DataFrame | None = None) -> DataFrame:
     return Q.usable_quotes(read_quotes(spark, data_dir), symbols)
 
 
-def _core(spark: SparkSession, data_dir: str, list_name: str = CORE) -> list[str]:
+def _core(spark: SparkSession, data_dir: str, list_name: str = CORE) -> DataFrame:
     return Q.watch_symbols(read_watchlists(spark, data_dir), list_name)
 
 
@@ -137,23 +137,14 @@ def watchlist_profit_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit ranking among each list's symbols, for every named list at once.
 
     Window profit is computed once for the symbols of any list and then
-    joined to the (list, symbol) pairs; the watchlist table is fixed and small,
-    so the join broadcasts it.
+    joined to the (list, symbol) pairs.
     """
-    wl = read_watchlists(spark, data_dir)
-    members = Q.watchlist_members(wl)
-    all_syms = sorted({s for name in _list_names(wl) for s in Q.watch_symbols(wl, name)})
-    prof = W.window_profit(_u(spark, data_dir, all_syms))
-    j = prof.join(F.broadcast(members), "symbol")
-    ranked = W.profit_ranking(j, ("list_name", "window_start"))
+    members = Q.watchlist_members(read_watchlists(spark, data_dir))
+    prof = W.window_profit(_u(spark, data_dir, members))
+    ranked = W.profit_ranking(prof.join(members, "symbol"), ("list_name", "window_start"))
     return ranked.select("list_name", "window_start", "window_end", "symbol", "profit", "n", "rank")
 
 
-def _list_names(watchlists: DataFrame) -> list[str]:
-    rows = watchlists.select("list_name").distinct().limit(Q.MAX_WATCHLIST_SIZE + 1).collect()
-    return sorted(r[0] for r in rows)
-
-
 def approx_volume_leaders(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     from tickerlens.operators.leaders import volume_leaders
     return volume_leaders(_u(spark, data_dir), k)

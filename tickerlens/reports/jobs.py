@@ -16,6 +16,7 @@ each accepted line, timed by their own timestamp and ordered by
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,9 +24,10 @@ from pyspark.sql import functions as F
 
 from tickerlens.operators import rsi as R
 from tickerlens.operators import windows as W
-from tickerlens.operators.quotes import watch_symbols
+from tickerlens.operators.quotes import Symbols, listed, watch_symbols
 from tickerlens.reports import lines as L
 from tickerlens.reports.files import write_period_files
+from tickerlens.session import checkpoint_dir
 from tickerlens.sources import feed as FD
 
 FEED_ORDER = ["ts", "file_time", "file_name", "line_no"]
@@ -36,22 +38,40 @@ class RejectedLinesError(ValueError):
     """Raised when a feed holds lines that cannot be read and on_error is 'fail'."""
 
 
-def feed_quotes(validated: DataFrame, symbols: list[str] | None = None) -> DataFrame:
+def feed_quotes(validated: DataFrame, symbols: Symbols | None = None) -> DataFrame:
     """Last quote per symbol of each accepted line, with its line's identity and arrival time."""
     q = FD.parsed_quotes(validated, last_only=True,
                          line_cols=("line_id", "file_name", "line_no", "file_time"))
     if symbols is not None:
-        q = q.where(F.col("symbol").isin(list(symbols)))
+        q = listed(q, symbols)
     return q
 
 
-def report_lines(quotes: DataFrame, symbols: list[str], order: list[str]) -> dict[str, DataFrame]:
-    """The three reports' lines from quotes of the watched symbols."""
-    profit = L.profit_lines(W.idle_profit_windows(quotes, symbols))
-    volume = L.volume_lines(W.idle_volume_windows(quotes, symbols))
+def report_lines(quotes: DataFrame, symbols: Symbols, order: list[str], report: str) -> DataFrame:
+    """The lines of one report ("profit", "rsi" or "volume") from quotes of the watched symbols."""
+    if report == "profit":
+        return L.profit_lines(W.idle_profit_windows(quotes, symbols))
+    if report == "volume":
+        return L.volume_lines(W.idle_volume_windows(quotes, symbols))
     series = quotes.select("symbol", *order, "close")
-    readout = R.minute_readout(R.rsi(series, ["symbol"], order), order, symbols)
-    return {"profit": profit, "rsi": L.rsi_lines(readout), "volume": volume}
+    return L.rsi_lines(R.minute_readout(R.rsi(series, ["symbol"], order), order, symbols))
+
+
+def first_lines(spark: SparkSession, feed_dir: str, watchlists: DataFrame, reports: tuple[str, ...] = tuple(PERIODS),
+                list_name: str = "core", k: int = 10) -> DataFrame:
+    """Preview: the first k lines of every period of the reports, printed and returned.  Writes no report files."""
+    symbols = watch_symbols(watchlists, list_name)
+    quotes = feed_quotes(FD.validate_lines(FD.scan_feed(spark, feed_dir)), symbols)
+    parts = []
+    for name in reports:
+        period, seq = PERIODS[name]
+        lines = report_lines(quotes, symbols, FEED_ORDER, name).where(F.col(seq) <= k)
+        parts.append(lines.select(F.lit(name).alias("report"), F.col(period).alias("period_end"), F.col(seq).alias("seq"), "line"))
+    checkpoint_dir(spark)
+    first = reduce(DataFrame.unionByName, parts).checkpoint()
+    for row in first.orderBy("report", "period_end", "seq").toLocalIterator():
+        print(row["report"], row["period_end"], row["line"])
+    return first
 
 
 def quarantine(validated: DataFrame, out_dir: str, on_error: str) -> None:
@@ -67,18 +87,21 @@ def quarantine(validated: DataFrame, out_dir: str, on_error: str) -> None:
 
 def run_report_jobs(spark: SparkSession, feed_dir: str, watchlists: DataFrame, out_dir: str,
                     reports: tuple[str, ...] = ("profit", "rsi", "volume"), list_name: str = "core",
-                    on_error: str = "quarantine") -> dict[str, DataFrame]:
-    """Write the requested reports under ``<out_dir>/<report>/`` and return their lines."""
+                    on_error: str = "quarantine", write_options: dict[str, str] | None = None) -> dict[str, DataFrame]:
+    """Write the requested reports under ``<out_dir>/<report>/`` and return their lines.
+
+    ``write_options`` go to the writer of the report files, such as file system settings.
+    """
     symbols = watch_symbols(watchlists, list_name)
     validated = FD.validate_lines(FD.scan_feed(spark, feed_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine(validated, out_dir, on_error)
-        all_lines = report_lines(feed_quotes(validated, symbols), symbols, FEED_ORDER)
+        quotes = feed_quotes(validated, symbols)
         out = {}
         for name in reports:
             period, seq = PERIODS[name]
-            df = all_lines[name]
-            write_period_files(df, os.path.join(out_dir, name), period, seq)
+            df = report_lines(quotes, symbols, FEED_ORDER, name)
+            write_period_files(df, os.path.join(out_dir, name), period, seq, options=write_options)
             out[name] = df
         return out
     finally:

@@ -14,7 +14,6 @@ from pyspark.sql import SparkSession
 # Settings every job in this library expects; applied by build_session and
 # by configure() on a session someone else created.
 SESSION_DEFAULTS = {
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,6 +21,18 @@ SESSION_DEFAULTS = {
 }
 
 
+#: Settings that results depend on; readers apply them to any session.
+RESULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",  # of a JSON object's repeated keys, the last one counts
+}
+
+
+def set_results(spark: SparkSession) -> None:
+    for k, v in RESULT_SETTINGS.items():
+        spark.conf.set(k, v)
+
+
 def build_session(master: str | None = None, app_name: str = "tickerlens",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the library's defaults."""
@@ -44,6 +55,7 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the runtime settings the analyses need to an existing session."""
     for k, v in SESSION_DEFAULTS.items():
         spark.conf.set(k, v)
+    set_results(spark)
     return spark
 
 

@@ -25,11 +25,13 @@ from __future__ import annotations
 import os
 from functools import reduce
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickerlens.functions.time import parse_feed_time
+from tickerlens.session import set_results
 
 PRICE_FIELDS = ("open", "high", "low", "close", "volume")
 REASONS = ("blank", "malformed_json", "not_array", "null_element",
@@ -55,7 +57,7 @@ def scan_feed(spark: SparkSession, feed_dir: str, stream: bool = False,
 
     Files are read whole (a feed file is one delivery, a few seconds of
     snapshots) and split on newlines, so line numbers are exact and empty
-    lines are kept.  ``file_name`` is relative to ``feed_dir``; ``file_time``
+    lines are kept.  A newline at a file's end closes its last line.  ``file_name`` is relative to ``feed_dir``; ``file_time``
     is the file's modification time.  ``line_id`` is a hash of file name and
     line number, unique per line.  With ``stream`` the directory is watched
     and new files are picked up as they arrive, oldest first.
@@ -71,14 +73,14 @@ def scan_feed(spark: SparkSession, feed_dir: str, stream: bool = False,
     else:
         raw = (spark.read.format("text").option("wholetext", "true")
                .option("recursiveFileLookup", "true").load(feed_dir))
-    base = _dir_uri(feed_dir)
-    path = F.col("_metadata.file_path")
+    base = unquote(_dir_uri(feed_dir))
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     rel = F.regexp_replace(F.regexp_replace(path, r"^file:/+", "/"), "^" + _regex_quote(
         base.replace("file://", "").replace("file:", "")) + "/", "")
     files = raw.select(rel.alias("file_name"), F.col("_metadata.file_modification_time").alias("file_time"),
                        F.col("value").alias("text"))
     lines = files.select("file_name", "file_time",
-                         F.posexplode(F.split("text", "\n", -1)).alias("pos", "value"))
+                         F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n", -1)).alias("pos", "value"))
     return lines.select(
         F.xxhash64("file_name", "pos").alias("line_id"), "file_name",
         (F.col("pos") + 1).cast("int").alias("line_no"), "file_time", "value")
@@ -105,17 +107,18 @@ def _element(e: Column, i: Column) -> Column:
         obj.isNotNull().alias("is_obj"),
         _field_text(e, "$.symbol").alias("symbol"),
         price.isNotNull().alias("has_price"),
-        _field_text(e, "$.timestamp").alias("ts_text"),
+        parse_feed_time(_field_text(e, "$.timestamp")).alias("ts"),
         *[_field_text(e, f"$.priceData.{f}").alias(f"{f}_text") for f in PRICE_FIELDS])
 
 
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Add ``reason`` (NULL when accepted) and ``quotes`` (typed elements with a symbol)."""
-    v = F.expr("try_parse_json(value)")
-    step1 = lines.withColumn("_v", v)
-    arr = F.try_variant_get(F.col("_v"), "$", "array<variant>")
-    step2 = step1.withColumn("_arr", arr).withColumn(
-        "_last_char", F.regexp_extract("value", r"(\S)\s*$", 1))
+    set_results(lines.sparkSession)
+    # The parser ignores text after a complete value.  With the line as the first of
+    # two elements, such text is seen: there are then fewer or more than two.
+    both = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), "value", F.lit(',"#end#"]'))), "$", "array<variant>")
+    step1 = lines.withColumn("_both", both).withColumn("_v", F.when(F.size("_both") == 2, F.col("_both")[0]))
+    step2 = step1.withColumn("_arr", F.try_variant_get(F.col("_v"), "$", "array<variant>"))
     elems = F.transform("_arr", lambda e, i: _element(e, i))
     step3 = step2.withColumn("_el", elems)
 
@@ -131,24 +134,23 @@ def validate_lines(lines: DataFrame) -> DataFrame:
 
     reason = (
         F.when(F.col("value").rlike(r"^\s*$"), F.lit("blank"))
-        .when(F.col("_v").isNull()
-              | (F.col("_arr").isNotNull() & (F.col("_last_char") != "]")), F.lit("malformed_json"))
+        .when(F.col("_v").isNull(), F.lit("malformed_json"))
         .when(F.col("_arr").isNull(), F.lit("not_array"))
         .when(any_el(lambda x: ~x["is_obj"]), F.lit("null_element"))
         .when(any_el(lambda x: with_sym(x) & ~x["has_price"]), F.lit("missing_price_data"))
         .when(any_el(bad_num), F.lit("bad_number"))
-        .when(any_el(lambda x: with_sym(x) & parse_feed_time(x["ts_text"]).isNull()), F.lit("bad_timestamp")))
+        .when(any_el(lambda x: with_sym(x) & x["ts"].isNull()), F.lit("bad_timestamp")))
 
     def typed(x):
         return F.struct(
             x["symbol"].alias("symbol"), x["element"].alias("element"),
-            parse_feed_time(x["ts_text"]).alias("ts"),
+            x["ts"].alias("ts"),
             *[F.coalesce(x[f"{f}_text"].cast("double"), F.lit(0.0)).alias(f) for f in PRICE_FIELDS])
 
     quotes = F.transform(F.filter("_el", with_sym), typed)
     out = step3.withColumn("reason", reason)
     out = out.withColumn("quotes", F.when(F.col("reason").isNull(), quotes))
-    return out.drop("_v", "_arr", "_last_char", "_el")
+    return out.drop("_both", "_v", "_arr", "_el")
 
 
 def last_per_symbol(quotes: Column) -> Column:

@@ -10,12 +10,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlens.session import set_results
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    set_results(spark)
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -38,20 +41,11 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the source comes in fewer splits.
+    """Deal rows out evenly before CPU-heavy work on each row (JSON parsing).
 
-    A table written as one large row group is read by a single task; for
-    CPU-heavy per-row work (JSON parsing) the rows are first dealt out
-    round-robin.  A source with at least as many splits as cores is left as
-    it is, so large inputs pay no shuffle.
+    A table written as one large row group is otherwise read by a single task.
     """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the source's own splits.
-        return df
-    return df.repartition(cores) if splits < cores else df
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
