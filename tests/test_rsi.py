@@ -111,3 +111,15 @@ def test_rsi_of_a_long_flat_series_stays(spark):
     rows = {r.ts: r.rsi for r in R.rsi(series, ["symbol"], ["ts"]).collect()}
     assert 0 < rows[13] < 100
     assert all(abs(rows[i] - rows[13]) < 1e-6 for i in range(13, len(closes)))
+
+
+def test_rsi_goes_on_from_a_saved_state(spark):
+    order = ["ts", "snapshot_id"]
+    series = built_series(spark)
+    early = "ts < timestamp'2026-03-02 09:30:03'"
+    state = R.latest(R.rsi(series.where(early), ["symbol"], order), ["symbol"], order)
+    got = R.rsi(series.where(f"not {early}"), ["symbol"], order, state=state.select("symbol", "close", "n", "avg_gain", "avg_loss"))
+    cols = ["symbol", "ts", "snapshot_id", "close", "n", "avg_gain", "avg_loss", "ready", "rsi"]
+    expect = brute_rsi(series.toPandas(), ["symbol"], order)
+    later = expect[expect.ts >= dt.datetime(2026, 3, 2, 9, 30, 3)]
+    assert_same_rows(spark_frame(got.select(*cols)), later[cols])

@@ -12,7 +12,7 @@ one symbol can hold a large share of all quotes.  Instead:
    value just before it.
 3. Smoothing is an affine step ``G' = a*G + b`` per row, and affine steps
    compose associatively.  One pass computes each segment's composed step;
-   a small fold over the summaries gives each segment its starting G.
+   one pass over the summaries gives each segment its starting G.
 4. A final pass applies everything row by row inside each task.
 
 Summary tables hold one row per segment (at most tasks + keys rows); Spark
@@ -27,7 +27,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,6 +37,8 @@ from tickerlens.session import checkpoint_dir
 ship_by_value(__name__)
 
 PART = "_part"
+#: Stands for the task of a series' rows that came before the given ones.
+BEFORE = -1
 #: Averages are kept from fading below this, see ``rescaled``.
 TINY = 1e-100
 
@@ -144,14 +146,17 @@ def _join_segments(rows: DataFrame, info: DataFrame, keys: list[str]) -> DataFra
     return left.join(side, cond, "inner").select(*[F.col(f"_row.{c}") for c in rows.columns], *extra)
 
 
-def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
-                   period: int | None = None, num_partitions: int | None = None) -> DataFrame:
+def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str, period: int | None = None,
+                   num_partitions: int | None = None, state: DataFrame | None = None) -> DataFrame:
     """Add n, change, gain, loss (and with ``period`` avg_gain, avg_loss) per key.
 
     Rows of each key are ordered by ``order`` (which must be unique within a
     key); ``n`` is the 1-based place, ``change`` the difference to the
     previous value (null for n = 1), ``gain``/``loss`` its positive and
     negative parts (0 for n = 1).  All input columns are kept.
+
+    ``state`` continues series that began earlier: one row per key with the
+    columns of its last row, ``value``, n, avg_gain and avg_loss.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
@@ -164,6 +169,8 @@ def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
     seg = ranged.groupBy(PART, *keys).agg(
         F.count(F.lit(1)).alias("_cnt"),
         F.max_by(F.col(value).cast("double"), F.struct(*order)).alias("_last"))
+    if state is not None:  # what came earlier is a segment before all others
+        seg = seg.unionByName(state.select(F.lit(BEFORE).alias(PART), *keys, F.col("n").alias("_cnt"), F.col(value).alias("_last")))
     wk = Window.partitionBy(*keys).orderBy(PART)
     info = seg.select(
         PART, *keys,
@@ -175,20 +182,10 @@ def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
     if period is not None:
         maps = _segment_maps(_join_segments(ranged, info, keys).sortWithinPartitions(*[PART, *sort_cols]),
                              keys, value, period)
-        wf = Window.partitionBy(*keys).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-        prior = F.collect_list(F.struct("_A", "_Bg", "_Bl")).over(wf)
-        start = F.struct(F.lit(0.0).alias("g"), F.lit(0.0).alias("l"))
-
-        def fold(acc: Column, s: Column) -> Column:
-            g, lo = s["_A"] * acc["g"] + s["_Bg"], s["_A"] * acc["l"] + s["_Bl"]
-            top = F.greatest(g, lo)
-            scale = F.when((top > 0) & (top < TINY), F.lit(TINY) / top).otherwise(1.0)
-            return F.struct((g * scale).alias("g"), (lo * scale).alias("l"))
-
-        folded = F.aggregate(prior, start, fold)
-        init = maps.select(PART, *keys, folded.alias("_init")).select(
-            PART, *keys, F.col("_init.g").alias("_g0"), F.col("_init.l").alias("_l0"))
-        info = info.join(init, [PART, *keys], "left").checkpoint(eager=True)
+        if state is not None:
+            maps = maps.unionByName(state.select(F.lit(BEFORE).alias(PART), *keys, F.lit(0.0).alias("_A"),
+                                                 F.col("avg_gain").alias("_Bg"), F.col("avg_loss").alias("_Bl")))
+        info = _join_segments(info, _segment_starts(maps, keys), keys).checkpoint(eager=True)
 
     joined = _join_segments(ranged, info, keys).sortWithinPartitions(*[PART, *sort_cols])
     extra = [("n", T.LongType()), ("change", T.DoubleType()), ("gain", T.DoubleType()), ("loss", T.DoubleType())]
@@ -267,3 +264,29 @@ def _segment_maps(joined: DataFrame, keys: list[str], value: str, period: int) -
             yield pending_row
 
     return joined.mapInPandas(maps, schema)
+
+
+def _segment_starts(maps: DataFrame, keys: list[str]) -> DataFrame:
+    """The averages (_g0, _l0) before each segment: the steps of its key's earlier segments, composed in order."""
+    schema = _schema_with(maps.schema, [("_g0", T.DoubleType()), ("_l0", T.DoubleType())], {"_A", "_Bg", "_Bl"})
+
+    def starts(batches):
+        last, end = None, (0.0, 0.0)  # the key of the row before a batch, and the averages after it
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            first = np.zeros(len(pdf), dtype=bool)
+            for c in keys:
+                first[1:] |= pdf[c].values[1:] != pdf[c].values[:-1]
+            first[0] = last is None or any(pdf[c].iloc[0] != v for c, v in zip(keys, last))
+            a, g, lo = (pdf[c].to_numpy(dtype=np.float64, copy=True) for c in ("_A", "_Bg", "_Bl"))
+            if not first[0]:
+                g[0], lo[0], a[0] = a[0] * end[0] + g[0], a[0] * end[1] + lo[0], 0.0
+            _, g, lo = segmented_affine_scan(a, g, lo, first)
+            out = pdf[[PART, *keys]].copy()
+            out["_g0"] = np.where(first, 0.0, np.r_[end[0], g[:-1]])
+            out["_l0"] = np.where(first, 0.0, np.r_[end[1], lo[:-1]])
+            last, end = [pdf[c].iloc[-1] for c in keys], (g[-1], lo[-1])
+            yield out
+
+    return maps.repartition(*keys).sortWithinPartitions(*keys, PART).mapInPandas(starts, schema)

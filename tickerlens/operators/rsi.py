@@ -32,9 +32,12 @@ def gains_losses(series: DataFrame, keys: list[str], order: list[str], value: st
 
 
 def smoothed(series: DataFrame, keys: list[str], order: list[str], value: str = "close",
-             period: int = DEFAULT_PERIOD) -> DataFrame:
-    """gains_losses plus the running smoothed gain and loss (avg_gain, avg_loss)."""
-    return ordered_series(series, keys, order, value, period=period)
+             period: int = DEFAULT_PERIOD, state: DataFrame | None = None) -> DataFrame:
+    """gains_losses plus the running smoothed gain and loss (avg_gain, avg_loss).
+
+    With ``state``, the last earlier row of each key, series go on from there.
+    """
+    return ordered_series(series, keys, order, value, period=period, state=state)
 
 
 def rs_expr(g: Column, lo: Column) -> Column:
@@ -49,8 +52,8 @@ def with_rsi(df: DataFrame, period: int = DEFAULT_PERIOD) -> DataFrame:
 
 
 def rsi(series: DataFrame, keys: list[str], order: list[str], value: str = "close",
-        period: int = DEFAULT_PERIOD) -> DataFrame:
-    return with_rsi(smoothed(series, keys, order, value, period), period)
+        period: int = DEFAULT_PERIOD, state: DataFrame | None = None) -> DataFrame:
+    return with_rsi(smoothed(series, keys, order, value, period, state), period)
 
 
 def latest(rsi_rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
