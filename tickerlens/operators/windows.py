@@ -94,16 +94,17 @@ def leader_counts(ranked: DataFrame, extra: dict[str, Column] | None = None) ->
 def symbol_times(bounds: DataFrame, symbols: Symbols, step: int, name: str) -> DataFrame:
     """Every time from ``lo`` to ``hi`` in steps of some seconds, for every symbol.
 
-    ``bounds`` is one row.  Its span is cut into stretches of ``STRETCH`` steps,
-    which are spread over the tasks before times and symbols are filled in.
+    ``bounds`` is one row.  Its span is cut into stretches of ``STRETCH`` steps.
+    Stretches and symbols are paired and spread over the tasks before the times
+    are filled in, so it does not matter which side of the pairing is broadcast.
     """
     spark = bounds.sparkSession
     after = lambda steps: F.make_dt_interval(secs=F.lit(step * steps))
     cut = bounds.where(F.col("lo").isNotNull()).select(F.explode(F.sequence("lo", "hi", after(STRETCH))).alias("since"), "hi")
-    spread = cut.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "since")
+    pairs = cut.crossJoin(symbol_table(spark, symbols))
+    spread = pairs.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "since", "symbol")
     until = F.least(F.col("since") + after(STRETCH - 1), "hi")
-    times = spread.select(F.explode(F.sequence("since", until, after(1))).alias(name))
-    return times.crossJoin(symbol_table(spark, symbols))
+    return spread.select(F.explode(F.sequence("since", until, after(1))).alias(name), "symbol")
 
 
 def window_grid(windows: DataFrame, symbols: Symbols, slide: str | int) -> DataFrame:
