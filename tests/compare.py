@@ -30,6 +30,8 @@ def _normal(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
             out[c] = s.dt.tz_convert("UTC").dt.tz_localize(None).astype("datetime64[us]")
         elif pd.api.types.is_datetime64_any_dtype(s):
             out[c] = s.astype("datetime64[us]")
+        elif s.dtype == object and pd.api.types.infer_dtype(s, skipna=True) == "date":
+            out[c] = s.astype("datetime64[us]")
         elif s.dtype == object and len(s) and isinstance(s.dropna().iloc[0] if s.notna().any() else None, dict):
             out[c] = s.map(lambda d: None if d is None else tuple(sorted(d.items())))
     out = out.sort_values(cols, na_position="last", kind="mergesort").reset_index(drop=True)

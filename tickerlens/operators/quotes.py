@@ -28,8 +28,8 @@ def _complete(quotes: DataFrame) -> DataFrame:
         F.col("symbol").isNotNull() & F.col("timestamp").isNotNull() & F.col("price_data").isNotNull())
 
 
-def _flatten() -> list[Column]:
-    return [F.coalesce(F.col(f"price_data.{f}"), F.lit(0.0)).alias(f) for f in PRICE_FIELDS]
+def _flatten(missing: float | None = 0.0) -> list[Column]:
+    return [F.coalesce(F.col(f"price_data.{f}"), F.lit(missing)).cast("double").alias(f) for f in PRICE_FIELDS]
 
 
 def typed_bars(quotes: DataFrame) -> DataFrame:
@@ -54,8 +54,8 @@ def listed(rows: DataFrame, symbols: Symbols) -> DataFrame:
     return rows.where(F.col("symbol").isin(list(symbols)))
 
 
-def usable_quotes(quotes: DataFrame, symbols: Symbols | None = None) -> DataFrame:
-    """One quote per (snapshot_id, symbol): the highest position wins.
+def usable_quotes(quotes: DataFrame, symbols: Symbols | None = None, missing: float | None = 0.0) -> DataFrame:
+    """One quote per (snapshot_id, symbol): the highest position wins.  A missing number reads as ``missing``.
 
     Copies of a quote share (snapshot_id, position) and every value, so the
     highest-position pick also removes replays; the partial aggregation does
@@ -65,7 +65,7 @@ def usable_quotes(quotes: DataFrame, symbols: Symbols | None = None) -> DataFram
     src = _complete(quotes)
     if symbols is not None:
         src = listed(src, symbols)
-    flat = src.select("snapshot_id", "symbol", "position", F.col("timestamp").alias("ts"), *_flatten(), "received_at")
+    flat = src.select("snapshot_id", "symbol", "position", F.col("timestamp").alias("ts"), *_flatten(missing), "received_at")
     best = flat.groupBy("snapshot_id", "symbol").agg(
         F.max("position").alias("last"), *[F.max_by(c, "position").alias(c) for c in ("ts", *PRICE_FIELDS, "received_at")])
     return best.withColumnRenamed("last", "position").select(*U_COLUMNS)
@@ -108,3 +108,17 @@ def bar_profit(u: DataFrame) -> DataFrame:
 
 def volume_series(u: DataFrame) -> DataFrame:
     return u.select("symbol", "ts", "snapshot_id", "volume")
+
+
+def daily_bars(quotes: DataFrame) -> DataFrame:
+    """One bar per symbol and UTC day from usable quotes whose missing numbers are null.
+
+    Open and close are the first and last ones present by (ts, snapshot_id).
+    """
+    def when(field: str) -> Column:
+        return F.when(F.col(field).isNotNull(), F.struct("ts", "snapshot_id"))
+
+    return quotes.groupBy("symbol", F.to_date("ts").alias("day")).agg(
+        F.min_by("open", when("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", when("close")).alias("close"), F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
+        F.count(F.lit(1)).alias("n"))

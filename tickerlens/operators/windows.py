@@ -83,6 +83,21 @@ def top_k(ranked: DataFrame, k: int = 10, rank_col: str = "rank") -> DataFrame:
     return ranked.where(F.col(rank_col) <= k)
 
 
+def scorecard(rsi_rows: DataFrame, length: str | int = "10 minutes") -> DataFrame:
+    """Profit, volume and latest RSI of every symbol in consecutive windows, with its ranks.
+
+    ``rsi_rows`` are usable quotes with ``rsi`` and ``ready``; one aggregation serves all three analyses.
+    """
+    at = F.struct("ts", "snapshot_id")
+    per = rsi_rows.groupBy(_window("ts", length, None).alias("w"), "symbol").agg(
+        F.count(F.lit(1)).alias("n"), (F.avg("close") - F.avg("open")).alias("profit"), F.sum("volume").alias("volume"),
+        F.max_by("rsi", at).alias("rsi"), F.max_by("ready", at).alias("ready"))
+    rows = per.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "symbol", "n", "profit",
+                      "volume", "rsi", "ready")
+    ranked = rank_within(rows, ["window_start"], profit_order(), "profit_rank")
+    return rank_within(ranked, ["window_start"], volume_order(), "volume_rank")
+
+
 def leader_counts(ranked: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
     """How many windows each symbol led (rank 1), with optional extra aggregates."""
     aggs = [F.count(F.lit(1)).alias("windows_led")]

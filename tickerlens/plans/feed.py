@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickerlens.operators import deliveries as D
 from tickerlens.sources import feed as FD
 from tickerlens.sources.tables import read_feed_lines
 
@@ -36,3 +37,9 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first ten feed lines in arrival order, printed to the console."""
     return FD.preview(read_feed_lines(spark, data_dir))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files delivered again under another name, with the quotes and volume that reports count twice for them."""
+    return D.redelivered_files(read_feed_lines(spark, data_dir)).select(
+        "file_name", "file_time", "original_name", "original_time", "lines", "quotes", "volume")

@@ -59,6 +59,11 @@ def volume_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.volume_series(_u(spark, data_dir))
 
 
+def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low, close and volume per symbol and day, for charts; missing numbers stay missing."""
+    return Q.daily_bars(Q.usable_quotes(read_quotes(spark, data_dir), missing=None))
+
+
 # -- windows ----------------------------------------------------------------
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:

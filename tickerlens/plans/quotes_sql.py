@@ -178,7 +178,21 @@ QUALIFY rank <= 10
 """
 
 # Query name -> reference SQL, for the analyses above.
+# The usable quotes with missing numbers left null, put together per symbol and UTC day.
+DAILY_BARS_SQL = """
+SELECT symbol, CAST(ts AS DATE) AS day,
+       arg_min(open, place) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, place) FILTER (WHERE close IS NOT NULL) AS close,
+       coalesce(sum(volume), 0.0) AS volume, count(*) AS n
+FROM (SELECT symbol, "timestamp" AS ts, {'ts': "timestamp", 'id': snapshot_id} AS place, unnest(price_data)
+      FROM quotes
+      WHERE symbol IS NOT NULL AND "timestamp" IS NOT NULL AND price_data IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY snapshot_id, symbol ORDER BY position DESC) = 1) q
+GROUP BY ALL
+"""
+
 REFERENCE_SQL = {
+    "daily_bars": DAILY_BARS_SQL,
     "quote_dedup": QUOTE_DEDUP_SQL,
     "typed_bars": TYPED_BARS_SQL,
     "last_quote": LAST_QUOTE_SQL,

@@ -13,7 +13,10 @@ from pyspark.sql.types import TimestampNTZType
 from tickerlens.functions.time import wall_clock_as_utc
 from tickerlens.operators import quotes as Q
 from tickerlens.operators import rsi as R
-from tickerlens.sources.events import watched_event_bars
+from tickerlens.operators import windows as W
+from tickerlens.operators.signals import rsi_signals, signal_outcomes
+from tickerlens.session import checkpoint_dir
+from tickerlens.sources.events import hourly_closes, watched_event_bars
 from tickerlens.sources.tables import read_events, read_quotes, read_watchlists
 
 KEYS = ["symbol"]
@@ -82,6 +85,28 @@ def rsi_zero_fill(spark: SparkSession, data_dir: str, list_name: str = CORE) ->
     return r.select("symbol", "ts", "snapshot_id", "present", "close", "avg_gain", "avg_loss", "n", "ready", "rsi")
 
 
+def window_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's profit, volume and RSI side by side in every 10-minute window, with its ranks."""
+    u = Q.usable_quotes(read_quotes(spark, data_dir)).select("symbol", "ts", "snapshot_id", "open", "close", "volume")
+    return W.scorecard(R.rsi(u, KEYS, ORDER)).select(
+        "window_start", "window_end", "symbol", "n", "profit", "profit_rank", "volume", "volume_rank", "rsi", "ready")
+
+
+def rsi_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moments at which a symbol turns overbought or oversold, and its price move in the hour after."""
+    checkpoint_dir(spark)
+    # The signals and the search for what followed them both read these rows.
+    rows = _rsi_rows(spark, data_dir).select("symbol", "ts", "snapshot_id", "close", "ready", "rsi").checkpoint()
+    return signal_outcomes(rsi_signals(rows), rows).select(
+        "symbol", "snapshot_id", "ts", "zone", "rsi", "close", "exit_ts", "exit_close", "outcome")
+
+
+def rsi_events_hourly(spark: SparkSession, data_dir: str, period: int = 14) -> DataFrame:
+    """RSI of every event type over hourly bars, each closing at the value of the hour's last event."""
+    r = R.rsi(hourly_closes(read_events(spark, data_dir)), ["event_type"], ["hour"], period=period)
+    return r.select("event_type", "hour", "close", "n", "avg_gain", "avg_loss", "ready", "rsi")
+
+
 def event_rsi(spark: SparkSession, data_dir: str) -> DataFrame:
     """RSI of the four stand-in symbols over hourly bars from events."""
     bars = watched_event_bars(read_events(spark, data_dir)).select("symbol", "ts", "close")

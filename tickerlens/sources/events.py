@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from tickerlens.functions.time import wall_clock_as_utc
+from tickerlens.functions.time import floor_time, wall_clock_as_utc
 
 # Stand-in ticker for each event type; any other type becomes OTHER.
 EVENT_TYPE_SYMBOLS = {"click": "MSFT", "view": "GOOGL", "purchase": "ADBE", "signup": "FB"}
@@ -55,3 +55,12 @@ def event_bars(events: DataFrame) -> DataFrame:
 
 def watched_event_bars(events: DataFrame) -> DataFrame:
     return event_bars(events).where(F.col("symbol").isin(list(EVENT_TYPE_SYMBOLS.values())))
+
+
+def hourly_closes(events: DataFrame) -> DataFrame:
+    """Per event type and UTC hour with events, the value of the event with the greatest (event_id, ts, value)."""
+    e = events.where(F.col("ts").isNotNull() & F.col("event_type").isNotNull() & F.col("value").isNotNull())
+    if isinstance(e.schema["ts"].dataType, TimestampNTZType):
+        e = e.withColumn("ts", wall_clock_as_utc("ts"))
+    last = e.groupBy("event_type", floor_time("ts", 3600).alias("hour")).agg(F.max(F.struct("event_id", "ts", "value")).alias("last"))
+    return last.select("event_type", "hour", F.col("last.value").alias("close"))
