@@ -1,9 +1,12 @@
 import random
 import re
 
-from corpus_rows import make_docs, with_ids
+import numpy as np
+import pytest
+from corpus_rows import PASSAGE, make_docs, with_ids
 
 from tickerlens.llm import repeats
+from tickerlens.llm.corpus_counts import WordHasher
 
 LAST = 1 << 63
 
@@ -44,6 +47,17 @@ def test_same_as_looking_up_every_window(spark, monkeypatch):
     assert found(make_docs(spark, texts), 8) == expected(rows, 8)
 
 
+@pytest.mark.parametrize("group_runs", [1000, 1])
+def test_words_with_half_equal_hashes_differ(spark, monkeypatch, group_runs):
+    monkeypatch.setattr(repeats, "GROUP_RUNS", group_runs)
+    names = [f"word{i}" for i in range(400_000)]
+    half = WordHasher().words([" ".join(names).encode()])[0].astype(np.uint32)
+    order = np.argsort(half, kind="stable")
+    same = np.flatnonzero(np.diff(half[order]) == 0)[0]
+    texts = [f"{PASSAGE} {names[i]} {PASSAGE[::-1]}" for i in order[same:same + 2]]
+    assert found(make_docs(spark, texts), 20) == expected(list(enumerate(texts, 1)), 20)
+
+
 def test_odd_rows(spark, odd_docs, odd_rows):
     assert found(odd_docs, 20) == expected(odd_rows, 20)
 

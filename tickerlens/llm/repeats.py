@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickerlens._shipping import ship_by_value
-from tickerlens.llm.corpus_counts import WordHasher, dealt, in_order, mixed, n_chunks, text_slices, totals
+from tickerlens.llm.corpus_counts import MIX, WordHasher, dealt, in_order, mixed, n_chunks, text_slices, totals
 
 ship_by_value(__name__)
 
@@ -56,6 +56,14 @@ def leads(words: np.ndarray, offsets: np.ndarray, window: int) -> tuple[np.ndarr
     return seeds[place[first]], starts[first], np.diff(first, append=len(place))
 
 
+def window_hashes(words: np.ndarray, window: int) -> np.ndarray:
+    """A 64-bit hash of every window; windows that differ in one word's hash only never share it."""
+    hashes, spread = np.zeros(max(0, len(words) - window + 1), dtype=np.uint64), mixed(words)
+    for i in range(window):
+        hashes = hashes * np.uint64(MIX) + spread[i:i + len(hashes)]
+    return hashes
+
+
 def ragged(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """Indices start, start + 1, ... of every run, one run after the other."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -66,6 +74,8 @@ def first_leaves(runs: pa.Table, window: int) -> pa.Table:
 
     The subtree is held as its suffixes in sorted order: neighbours that share
     ``window`` words hang below one node.  Leaves come by document and start.
+    Runs hold half of each word's hash, so suffixes are also compared by the
+    hash of their whole window, which tells apart words with equal halves.
     """
     texts = runs["words"].to_pylist()
     words = np.frombuffer(b"".join(texts), dtype="<u4")
@@ -74,12 +84,12 @@ def first_leaves(runs: pa.Table, window: int) -> pa.Table:
     windows = sizes - window + 1
     run = np.repeat(np.arange(len(texts)), windows)
     step = ragged(np.zeros(len(texts), dtype=np.int64), windows)
-    suffixes = np.zeros((len(run), window + window % 2), dtype=np.uint32)
-    suffixes[:, :window] = np.lib.stride_tricks.sliding_window_view(words, window)[ragged(np.cumsum(sizes) - sizes, windows)]
+    suffixes = np.zeros((len(run), (window + 1) // 2 + 1), dtype=np.uint64)
+    suffixes[:, -1] = np.frombuffer(b"".join(runs["hashes"].to_pylist()), dtype="<u8")
+    suffixes.view(np.uint32)[:, :window] = np.lib.stride_tricks.sliding_window_view(words, window)[ragged(np.cumsum(sizes) - sizes, windows)]
     start, ids, rows = column("start")[run] + step, column("id")[run], column("row")[run]
-    pairs = suffixes.view(np.uint64)
-    order = np.lexsort((rows, start, ids, *pairs.T[::-1]))
-    ordered = pairs[order]
+    order = np.lexsort((rows, start, ids, *suffixes.T[::-1]))
+    ordered = suffixes[order]
     leaf = order[np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])]
 
     parted = column("groups")[run[leaf]] > 1
@@ -87,7 +97,7 @@ def first_leaves(runs: pa.Table, window: int) -> pa.Table:
     marks = np.bincount(run[whole], weights=2.0 ** step[whole], minlength=len(texts)).astype(np.int64)
     some = np.flatnonzero(marks)
     names = [r.tobytes() for r in np.stack([column("row")[some], column("start")[some]], axis=1)]
-    names += [r.tobytes() for r in suffixes[part, :window]]
+    names += [r.tobytes() for r in suffixes[part]]
     both = lambda a, b: pa.array(np.concatenate([a, b]).astype(np.int64))
     return pa.table({"node": pa.array(names, pa.binary()), "id": both(column("id")[some], ids[part]),
                      "start": both(column("start")[some], start[part]), "row": both(column("row")[some], rows[part]),
@@ -145,6 +155,11 @@ def without_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", t
             again = times > 1
             yield first, texts, words, offsets, lead[again], start[again], count[again], times[again]
 
+    def cut(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """Successive values as binaries of so many values each."""
+        ends = np.concatenate([[0], np.cumsum(sizes * values.itemsize)]).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
     def suffix_runs(rows: pa.Table, sums: pa.Table) -> pa.Table:
         out = []
         ids = rows["id"].fill_null(LAST).to_numpy()
@@ -152,18 +167,18 @@ def without_repeats(docs: DataFrame, window: int = 20, id_col: str = "doc_id", t
         for first, _, words, offsets, lead, start, count, times in repeated(rows, sums) if rows.num_rows else ():
             doc = np.searchsorted(offsets, start, side="right") - 1
             sizes = count + window - 1
-            text = words[ragged(start, sizes)].astype("<u4")
-            ends = np.concatenate([[0], np.cumsum(sizes * 4)]).astype(np.int32)
+            text = cut(words[ragged(start, sizes)].astype("<u4"), sizes)
+            hashes = cut(window_hashes(words, window)[ragged(start, count)].astype("<u8"), count)
             groups = -(-times // GROUP_RUNS)
             row, start = names[first + doc], start - offsets[doc]
             spread = mixed(row.view(np.uint64) + start.astype(np.uint64)) % groups.astype(np.uint64)
             out.append(pa.table({
                 "lead": lead.view(np.int64), "part": spread.astype(np.int64), "groups": groups, "id": ids[first + doc], "row": row, "start": start,
-                "words": pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(ends), pa.py_buffer(text)])}))
+                "words": text, "hashes": hashes}))
         return pa.concat_tables(out) if out else run_schema.empty_table()
 
-    run_fields = "lead long, part long, groups long, id long, row long, start long, words binary"
-    run_schema = pa.schema([(f.name, pa.binary() if f.name == "words" else pa.int64()) for f in StructType.fromDDL(run_fields)])
+    run_fields = "lead long, part long, groups long, id long, row long, start long, words binary, hashes binary"
+    run_schema = pa.schema([(f.name, pa.binary() if f.name in ("words", "hashes") else pa.int64()) for f in StructType.fromDDL(run_fields)])
     runs = chunks.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(suffix_runs, run_fields)
 
     def trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
