@@ -8,6 +8,7 @@ from corpus_rows import make_docs, with_ids
 from pyspark.sql import functions as F
 
 from tickerlens.llm import ngram
+from tickerlens.llm.corpus_counts import unpacked
 
 
 def tokens(text):
@@ -46,6 +47,36 @@ def test_word_order_helps_on_held_out_texts(spark):
     assert sum(r.score for r in held) > 0.7 * sum(r.base_score for r in held)
 
 
+def test_two_words_before_help_on_held_out_texts(spark):
+    draw = random.Random(2)
+
+    def text():
+        words = [draw.randrange(11), draw.randrange(11)]
+        while len(words) < 60:  # one word before says nothing about the next, two say nearly all
+            words.append(draw.randrange(11) if draw.random() < 0.1 else sum(words[-2:]) % 11)
+        return " ".join(f"w{w}" for w in words)
+
+    held = [r for r in ngram.score(make_docs(spark, [text() for _ in range(200)]), F.col("id") % 4 != 0).collect() if not r.training]
+    assert sum(r.score for r in held) > 0.6 * sum(r.base_score for r in held)
+
+
+def test_counts_of_pairs_and_triples(spark, odd_rows):
+    seen = [Counter() for _ in range(3)]
+
+    def grams(text):
+        words = [None, None, *tokens(text)]
+        return [[tuple(words[i - n:i + 1]) for i in range(2, len(words))] for n in range(3)]
+
+    rows = [*odd_rows, *((i, f"begin passage{i % 3} rare{i} passage1 passage2 {i % 5}") for i in range(10, 60))]
+    for i, text in rows:
+        for counter, some in zip(seen, grams(text)):
+            counter.update(some if i is not None and i % 4 else [])
+    found = ngram.token_counts(with_ids(spark, rows), F.col("id") % 4 != 0, "doc_id", "text").where("single is not null").collect()
+    got = [(r.id, *(unpacked(r[c]).tolist() for c in ("single", "pair", "triple"))) for r in found]
+    want = [(i, *([c[g] for g in some] for c, some in zip(seen, grams(text)))) for i, text in rows]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+
+
 def test_mixture_sums_to_one():
     weights = ngram.learned_weights(np.array([[ngram.LEVELS * 5 + 3, 10], [ngram.LEVELS ** 2 * 2 + 7, 4]]), 100, 10)
     assert abs(weights.sum(axis=1) - 1).max() < 1e-9
