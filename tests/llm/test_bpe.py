@@ -24,6 +24,24 @@ def test_ids_and_text_as_the_tokenizers_library(spark, odd_rows):
     assert bpe.encode_documents(with_ids(spark, []), bpe.load_definition()).collect() == []
 
 
+def test_ids_do_not_depend_on_earlier_texts():
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoder = bpe.Bpe(bpe.load_definition())
+    draw = random.Random(9)
+    texts = ["x \xa0", "a \xa0 \xa0"] + ["".join(draw.choice("ab1  \xa0\n\t\u2003.") for _ in range(draw.randrange(14))) for _ in range(40_000)]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_very_long_white_space_is_packed(spark):
+    texts = [" " * 2_000_000 + "end", "\n" * 2_000_000]
+    rows = packing.pack(make_docs(spark, texts), packing.load_ranks(), end_id=50256, length=1 << 16).collect()
+    held = sum(r.cu_seqlens[-1] for r in rows)
+    library = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    assert held == sum(len(library.encode(t, add_special_tokens=False).ids) + 1 for t in texts)
+    assert packing.pack(with_ids(spark, []), packing.load_ranks(), end_id=50256).collect() == []
+
+
 def test_packed_sequences_hold_every_token_once(spark, odd_docs, odd_rows):
     ranks, length = packing.load_ranks(), 64
     encoder = packing.encoding(ranks)

@@ -29,8 +29,8 @@ ship_by_value(__name__)
 #: How byte-level BPE vocabularies of this family split a text before merging.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NEVER = 1 << 60
-#: Bounds of the memo of encoded pieces that a worker keeps.
-MEMO_ENTRIES = 600_000
+#: Bounds of each memo of encoded pieces, words and token pairs that a worker keeps.
+MEMO_ENTRIES = 400_000
 LONGEST_KEPT = 64
 
 
@@ -70,6 +70,8 @@ class Bpe:
         self.edges: dict[tuple[int, int], list[tuple[int, int]]] = {}
         self.fits: dict[tuple[int, int], bool] = {}
         self.pieces: dict[str, bytes] = {}
+        #: Words whose ids with a space before them don't depend on what is next to them.
+        self.words: dict[str, bytes] = {}
 
     def edge(self, token: int, side: int) -> list[tuple[int, int]]:
         """The pieces that stand at one border of a token while it is built,
@@ -101,11 +103,15 @@ class Bpe:
             self.fits[left, right] = known
         return known
 
-    def piece_ids(self, piece: str) -> bytes:
+    def keep(self, memo: dict[str, bytes], text: str, ids: bytes) -> bytes:
+        if len(text) <= LONGEST_KEPT:
+            if len(memo) > MEMO_ENTRIES:
+                memo.clear()
+            memo[text] = ids
+        return ids
+
+    def merged(self, piece: str) -> bytes:
         """Encode one piece of the split."""
-        known = self.pieces.get(piece)
-        if known is not None:
-            return known
         text = piece.encode()
         last, size_of = [-1] * (len(text) + 1), [0] * (len(text) + 1)
         done, fits = 0, self.fits
@@ -128,33 +134,28 @@ class Bpe:
         ids.reverse()
         if sys.byteorder == "big":
             ids.byteswap()
-        if len(self.pieces) > MEMO_ENTRIES:
-            self.pieces.clear()
-        if len(piece) <= LONGEST_KEPT:
-            self.pieces[piece] = ids.tobytes()
         return ids.tobytes()
 
+    def piece_ids(self, piece: str) -> bytes:
+        known = self.pieces.get(piece)
+        return self.keep(self.pieces, piece, self.merged(piece)) if known is None else known
+
     def plain_ids(self, text: str) -> bytes:
         return b"".join(map(self.piece_ids, self.split.findall(text)))
 
     def word_ids(self, word: str) -> bytes | None:
         """Ids of a word with the space before it; None if the word is empty or
         has white space at an end, where the split depends on what is next to it."""
-        if word.isalpha():
-            return self.piece_ids(" " + word)
         if not word or word[0].isspace() or word[-1].isspace():
             return None
-        ids = self.plain_ids(" " + word)
-        if len(word) <= LONGEST_KEPT:  # a word of several pieces is no piece itself, so the keys don't clash
-            self.pieces[" " + word] = ids
-        return ids
+        return self.keep(self.words, word, self.merged(" " + word) if word.isalpha() else self.plain_ids(" " + word))
 
     def ordinary(self, text: str) -> bytes:
         """Ids, as little-endian 32-bit integers, of text without special tokens."""
         first, *rest = text.split(" ")
-        out, known = [b""], self.pieces.get
+        out, known = [b""], self.words.get
         for word in rest:
-            ids = known(" " + word) or self.word_ids(word)
+            ids = known(word) or self.word_ids(word)
             if ids is None:
                 return self.plain_ids(text)
             out.append(ids)

@@ -99,25 +99,32 @@ def n_chunks(docs: DataFrame) -> int:
     return 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def dealt(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+def chunks_of(docs: DataFrame, text_col: str, size: int) -> int:
+    """As many chunks as keep each at about ``size`` bytes of text, and no fewer than ``n_chunks``."""
+    total = docs.agg(F.sum(F.octet_length(F.col(text_col).cast("string")))).first()[0] or 0
+    return max(n_chunks(docs), -(-total // size))
+
+
+def dealt(docs: DataFrame, id_col: str, text_col: str, parts: int | None = None) -> DataFrame:
     """Deal documents into chunks: (chunk, row, id, text).
 
     ``row`` is a hash of id and text and names the chunk.  Copies of a text
     under several ids go to different chunks.
     """
-    parts = n_chunks(docs)
+    parts = parts or n_chunks(docs)
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     rows = rows.withColumn("row", F.xxhash64("id", "text"))
     return rows.select(F.pmod("row", F.lit(parts)).cast("int").alias("chunk"), "row", "id", "text").repartition(parts // 2, "chunk")
 
 
-def totals(chunks: DataFrame, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]]) -> DataFrame:
+def totals(chunks: DataFrame, tally: Callable[[pa.Table], tuple[np.ndarray, np.ndarray]], parts: int | None = None) -> DataFrame:
     """Corpus-wide totals of every chunk's hashes: (chunk, part, totals).
 
     ``tally`` returns the sorted distinct hashes of a chunk and their counts.
     The totals of a chunk's parts, in the order of ``part``, belong to these.
+    There are as many ranges of hashes as ``parts``.
     """
-    parts = n_chunks(chunks)
+    parts = parts or n_chunks(chunks)
     bounds = np.array([(i << 64) // parts for i in range(1, parts)], dtype=np.uint64)
 
     def ask(rows: pa.Table) -> pa.Table:

@@ -6,7 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerlens.llm import bpe, decontamination, language, ngram, packing, repeats, secret_scan, simhash, toxicity, vectors
+from tickerlens.llm import (
+    alignment,
+    bpe,
+    decontamination,
+    language,
+    ngram,
+    packing,
+    repeats,
+    secret_scan,
+    simhash,
+    substrings,
+    toxicity,
+    vectors,
+)
 from tickerlens.llm.common import in_fold
 
 TOXIC_FROM = 0.7
@@ -80,3 +93,16 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digest of every document without the passages of 20 words that an earlier place holds."""
     made = repeats.without_repeats(table(spark, data_dir, "documents"), window=20)
     return made.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, with a digest of their groups."""
+    made = alignment.align(table(spark, data_dir, "documents"), packing.load_ranks(), alignment.load_pieces())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return made.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256"), "n_overlaps")
+
+
+def shared_strings_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document without the strings of 400 bytes that start anywhere else too."""
+    made = substrings.without_shared(table(spark, data_dir, "documents"), window=400)
+    return made.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

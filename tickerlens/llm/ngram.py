@@ -20,11 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickerlens._shipping import ship_by_value
-from tickerlens.llm.corpus_counts import WordHasher, dealt, in_order, mixed, packed, text_slices, totals, unpacked, written
+from tickerlens.llm.corpus_counts import WordHasher, chunks_of, dealt, in_order, mixed, packed, text_slices, totals, unpacked, written
 
 ship_by_value(__name__)
 
 END = 0x5851F42D4C957F2D
+#: Bytes of text in a chunk: a task holds all n-grams of one.
+CHUNK_BYTES = 3 << 20
+#: Pairs and triples are told apart by the upper 48 bits of their hashes, words by all 64.
+#: Of a billion different ones, one in 280,000 thereby shares its count with another.
+NARROW = ~np.uint64(0xFFFF)
 #: Context frequencies fall into buckets by powers of two, and frequencies are
 #: taken in half powers of two when weights are learned.
 BUCKETS, LEVELS = 40, 80
@@ -102,7 +107,8 @@ def token_counts(docs: DataFrame, training: Column, id_col: str, text_col: str)
     One row (id, training, single, pair, triple, kinds) per text, and one row per chunk with
     only ``cells``: its held-out tokens by context class and relative frequencies.
     """
-    chunks = dealt(docs, id_col, text_col).withColumn("training", F.coalesce(training, F.lit(False)))
+    parts = chunks_of(docs, text_col, CHUNK_BYTES)
+    chunks = dealt(docs, id_col, text_col, parts).withColumn("training", F.coalesce(training, F.lit(False)))
 
     def grams(rows: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
         """First row, text borders, and hashes of the tokens, pairs and triples of some texts."""
@@ -116,7 +122,7 @@ def token_counts(docs: DataFrame, training: Column, id_col: str, text_col: str)
             pairs = join(np.concatenate([ends, tokens[:-1]]), tokens)
             before = np.roll(pairs, 1)
             before[at[:-1]] = join(ends, ends)
-            yield first, at, tokens, pairs, join(before, tokens)
+            yield first, at, tokens, pairs & NARROW, join(before, tokens) & NARROW
 
     def counted(rows: pa.Table) -> tuple[list, list]:
         """First rows and text borders; and for words, pairs and triples each the number of every one's
@@ -141,7 +147,7 @@ def token_counts(docs: DataFrame, training: Column, id_col: str, text_col: str)
         order = np.argsort(hashes, kind="stable")
         return hashes[order], own[order]
 
-    known = totals(chunks, tally)
+    known = totals(chunks, tally, parts)
     fields = "id long, training boolean, single binary, pair binary, triple binary, kinds double, cells array<struct<cell: long, n: long>>"
     cell_type = pa.list_(pa.struct([("cell", pa.int64()), ("n", pa.int64())]))
 

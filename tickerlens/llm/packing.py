@@ -14,6 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,30 @@ def load_ranks(folder: str | None = None, name: str = "byte_bpe_50k.tiktoken") -
         return f.read()
 
 
-def encoding(ranks: bytes) -> tiktoken.Encoding:
+def encoding(ranks: bytes, pattern: str = PATTERN) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=table, special_tokens={})
+
+
+class Encoder:
+    """Token ids of any text.
+
+    The library's own splitter fails on white space of about a million
+    characters.  Texts with long runs of it are split here instead, and every
+    piece is encoded as a whole.
+    """
+
+    LONG = 100_000
+
+    def __init__(self, ranks: bytes):
+        self.ranks, self.tokens, self.whole = ranks, encoding(ranks), None
+        self.long_space, self.split = regex.compile(rf"\s{{{self.LONG}}}"), regex.compile(PATTERN)
+
+    def ids(self, text: str) -> np.ndarray:
+        if len(text) < self.LONG or not self.long_space.search(text):
+            return self.tokens.encode_to_numpy(text, disallowed_special=())
+        self.whole = self.whole or encoding(self.ranks, "(?s:.+)")
+        return np.concatenate([self.whole.encode_to_numpy(piece, disallowed_special=()) for piece in self.split.findall(text)])
 
 
 class Room:
@@ -121,11 +143,11 @@ def pack(docs: DataFrame, ranks: bytes, end_id: int, length: int = 4096, window_
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*out), target)], schema=target)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = worker_state(("tiktoken", hash(ranks)), lambda: encoding(ranks))
+        tokens = worker_state(("tiktoken", hash(ranks)), lambda: Encoder(ranks))
         pieces, held = [], 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.append(tokens.encode_to_numpy(text.as_py() or "", disallowed_special=()), end_id).astype("<i4")
+                ids = np.append(tokens.ids(text.as_py() or ""), end_id).astype("<i4")
                 pieces += [(key, lo, ids[lo:lo + length]) for lo in range(0, len(ids), length)]
                 held += len(ids)
                 if held >= window_tokens:
