@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tickerlens.functions.time import next_boundary
 from tickerlens.operators.ordered import ordered_series
 from tickerlens.operators.quotes import Symbols, listed
-from tickerlens.operators.windows import symbol_times
 
 DEFAULT_PERIOD = 10
 
@@ -70,19 +69,16 @@ def minute_readout(rsi_rows: DataFrame, order: list[str], symbols: Symbols,
     For a symbol, minute ends run from the first one after its earliest
     quote to the first one after the latest quote of any listed symbol.  A
     minute end shows the last row with ts strictly before it.  Rows are
-    reduced to one per (symbol, minute) first, so the forward fill works on
-    the minute grid, whose size follows the time span, not the quote count.
+    reduced to one per (symbol, minute) first; each of these looks ahead to the
+    symbol's next one and repeats itself up to there.
     """
     value_cols = ["close", "avg_gain", "avg_loss", "n", "ready", "rsi"]
     r = listed(rsi_rows, symbols)
     per_minute = r.groupBy("symbol", next_boundary("ts", step_seconds).alias("minute_end")).agg(
         F.max_by(F.struct(*value_cols), F.struct(*order)).alias("v"))
-    firsts = per_minute.groupBy("symbol").agg(F.min("minute_end").alias("first_end"))
-    bounds = per_minute.agg(F.min("minute_end").alias("lo"), F.max("minute_end").alias("hi"))
-    grid = symbol_times(bounds, symbols, step_seconds, "minute_end")
-    grid = (grid.join(firsts, "symbol")
-            .where(F.col("minute_end") >= F.col("first_end")).select("symbol", "minute_end"))
-    j = grid.join(per_minute, ["symbol", "minute_end"], "left")
-    w = Window.partitionBy("symbol").orderBy("minute_end").rowsBetween(Window.unboundedPreceding, 0)
-    filled = j.select("symbol", "minute_end", F.last("v", ignorenulls=True).over(w).alias("v"))
-    return filled.select("symbol", "minute_end", *[F.col(f"v.{c}").alias(c) for c in value_cols])
+    step = F.make_dt_interval(secs=F.lit(step_seconds))
+    following = F.lead("minute_end").over(Window.partitionBy("symbol").orderBy("minute_end"))
+    last = per_minute.agg(F.max("minute_end")).scalar()
+    until = per_minute.select("symbol", "minute_end", "v", following.alias("next")).withColumn("until", F.coalesce(F.col("next") - step, last))
+    return until.select("symbol", F.explode(F.sequence("minute_end", "until", step)).alias("minute_end"),
+                        *[F.col(f"v.{c}").alias(c) for c in value_cols])
