@@ -14,13 +14,19 @@ def fingerprint(text):
     return sum(1 << b for b in range(64) if sum(h >> b & 1 for h in hashes) * 2 > len(hashes))
 
 
-def expected(rows):
+def grouped(rows):
+    """Fingerprint and group of every row, from all pairs."""
     prints = [fingerprint(t) for _, t in rows]
     group = list(range(len(rows)))
     for a in range(len(rows)):
         for b in range(a):
             if (prints[a] ^ prints[b]).bit_count() <= 3 and group[a] != group[b]:
                 group = [group[b] if g == group[a] else g for g in group]
+    return prints, group
+
+
+def expected(rows):
+    prints, group = grouped(rows)
     least = {g: min((i for (i, _), h in zip(rows, group) if h == g and i is not None), default=None) for g in group}
     return sorted(((i, f"{p:016x}", least[g]) for (i, _), p, g in zip(rows, prints, group)), key=repr)
 
@@ -44,8 +50,17 @@ def test_odd_rows(odd_docs, odd_rows):
     assert found(odd_docs) == expected(odd_rows)
     kept = simhash.one_per_group(odd_docs)
     assert kept.columns == odd_docs.columns
-    assert sorted(r.doc_id for r in kept.where("doc_id is not null").collect()) == sorted(
-        {i for i, _, c in expected(odd_rows) if i is not None and i == c})
+    groups = {}
+    for (i, _), group in zip(odd_rows, grouped(odd_rows)[1]):
+        groups[group] = min(groups.get(group, (True, None)), (i is None, i))
+    assert sorted((r.doc_id is None, r.doc_id) for r in kept.collect()) == sorted(groups.values())
+
+
+def test_one_of_copies_stays_without_ids(spark):
+    long = " ".join(f"w{i}" for i in range(200))
+    rows = [(None, long), (None, long), (None, "another text of few words"), (3, "one text under this id"), (3, "quite another story told here")]
+    assert sorted(r.text for r in simhash.one_per_group(with_ids(spark, rows)).collect()) == sorted({t for _, t in rows})
+    assert [r.doc_id for r in simhash.one_per_group(with_ids(spark, [*rows[:2], (8, long + " tail")])).collect()] == [8]
 
 
 def test_empty_table(spark):

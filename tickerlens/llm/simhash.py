@@ -48,11 +48,11 @@ def fingerprint(text: str | None, shingle: int) -> int:
     return int(np.packbits(votes * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row (id, fp) per document; fp holds the 64 bits as a signed long."""
+def fingerprints(docs: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row (id, columns in ``keep``, fp) per document; fp holds the 64 bits as a signed long."""
     def make():
         return lambda texts: [np.array([fingerprint(t, shingle) for t in texts], dtype=np.uint64).view(np.int64)]
-    return per_text(docs, make, "fp long", id_col, text_col)
+    return per_text(docs, make, "fp long", id_col, text_col, keep)
 
 
 def near_forest(fps: np.ndarray, distance: int) -> Iterator[tuple[int, int]]:
@@ -100,6 +100,16 @@ def links(nodes: DataFrame, distance: int, block_rows: int = 4096) -> DataFrame:
             .mapInArrow(run, "a long, b long"))
 
 
+def fingerprint_groups(prints: DataFrame, distance: int, id_col: str) -> DataFrame:
+    """(fp, root, component_id) of every distinct fingerprint: one fingerprint of its group, and the group's smallest id."""
+    nodes = checkpointed(prints.groupBy("fp").agg(F.min(id_col).alias("least")))
+    member = components(links(nodes, distance)).join(nodes.withColumnRenamed("fp", "id"), "id")
+    best = member.groupBy("root").agg(F.min("least").alias("best"))
+    linked = checkpointed(member.join(best, "root").select(F.col("id").alias("fp"), "root", "best"))
+    return checkpointed(nodes.join(linked, "fp", "left").select(
+        "fp", F.coalesce("root", "fp").alias("root"), F.coalesce("best", "least").alias("component_id")))
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
@@ -109,21 +119,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col
     like any other; a group of such rows alone has a null component.
     """
     prints = checkpointed(fingerprints(docs, shingle, id_col, text_col))
-    nodes = checkpointed(prints.groupBy("fp").agg(F.min(id_col).alias("least")))
-    member = components(links(nodes, distance)).join(nodes.withColumnRenamed("fp", "id"), "id")
-    best = member.groupBy("root").agg(F.min("least").alias("best"))
-    linked = checkpointed(member.join(best, "root").select(F.col("id").alias("fp"), "best"))
-    group = checkpointed(nodes.join(linked, "fp", "left").select("fp", F.coalesce("best", "least").alias("component_id")))
-    return prints.join(group, "fp").select(
+    return prints.join(fingerprint_groups(prints, distance, id_col), "fp").select(
         id_col, F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def one_per_group(docs: DataFrame, shingle: int = 3, distance: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, all columns unchanged.
+    """One document of each near-duplicate group, all columns unchanged.
 
-    Rows that repeat an id count as one document.  Rows without an id all stay.
+    The one with the smallest id stays; rows without an id come last.  Texts that
+    share an id are judged each by itself, and of rows equal in id and text one stays.
     """
-    groups = near_duplicates(docs, shingle, distance, id_col, text_col)
-    stay = groups.where(F.col(id_col) == F.col("component_id")).select(id_col)
-    named = docs.join(stay, id_col, "left_semi").dropDuplicates([id_col])
-    return named.select(docs.columns).unionAll(docs.where(F.col(id_col).isNull()))
+    name = F.xxhash64(F.col(id_col), F.col(text_col))
+    prints = checkpointed(fingerprints(docs.withColumn("_name", name), shingle, id_col, text_col, ("_name",)))
+    groups = fingerprint_groups(prints, distance, id_col).select("fp", "root")
+    first = F.min(F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), "_name"))
+    stay = prints.join(groups, "fp").groupBy("root").agg(first.alias("first")).select(F.col("first._name").alias("_name"))
+    return docs.withColumn("_name", name).join(stay, "_name", "left_semi").dropDuplicates(["_name"]).select(docs.columns)
