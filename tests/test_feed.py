@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 import re
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_frame
 from tickerlens.plans import feed as FP
@@ -188,3 +190,39 @@ def test_ingest_stops_at_a_rejected_line(spark, tmp_path):
     with pytest.raises(RejectedLinesError):
         ingest_feed(spark, str(feed), str(tmp_path / "none"))
     assert not (tmp_path / "none").exists()
+
+
+def test_large_files_are_read_in_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(FD, "WHOLE_FILE_BYTES", 5_000)
+    draw = random.Random(2)
+    texts = {f"file {i}.json": [draw.choice(["", "[]", "é" * draw.randrange(60), " x\r", "word " * draw.randrange(9)]) for _ in range(n)]
+             for i, n in enumerate((3, 4000, 900, 1))}
+    (tmp_path / "feed" / "day").mkdir(parents=True)
+    for i, (name, lines) in enumerate(texts.items()):
+        (tmp_path / "feed" / "day" / name).write_bytes(("\n".join(lines) + "\n" * (i % 2)).encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "3000")
+    try:
+        scan = FD.scan_feed(spark, str(tmp_path / "feed"))
+        found = scan.withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = {}
+    for i, (name, lines) in enumerate(texts.items()):
+        open_end = i % 2 == 0 and lines[-1] == ""  # then the newline before it closes the file's last line
+        want |= {(f"day/{name}", n): line for n, line in enumerate(lines[:-1] if open_end else lines, 1)}
+    assert {(r.file_name, r.line_no): r.value for r in found} == want and len(found) == len(want)
+    assert len({r.line_id for r in found}) == len(want)
+    assert len({r.task for r in found if r.file_name == "day/file 1.json"}) > 5
+
+
+def test_large_tables_are_parsed_without_a_shuffle(spark, tmp_path):
+    lines = spark.range(800).select(F.col("id").alias("line_id"), F.lit("f").alias("file_name"), F.lit(1).alias("line_no"),
+                                    F.current_timestamp().alias("file_time"), F.lit("[]").alias("value"))
+    lines.repartition(40).write.parquet(str(tmp_path / "feed_lines.parquet"))
+    before = spark.conf.get("spark.sql.files.openCostInBytes")
+    spark.conf.set("spark.sql.files.openCostInBytes", str(64 << 20))  # so that these small files count as large ones
+    try:
+        assert "Exchange" not in FP.feed_parse(spark, str(tmp_path))._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.files.openCostInBytes", before)

@@ -51,39 +51,66 @@ def _dir_uri(path: str) -> str:
     return Path(os.path.abspath(path)).as_uri().rstrip("/")
 
 
+#: Files above this size are read in splits, by several tasks.
+WHOLE_FILE_BYTES = 64 << 20
+
+
 def scan_feed(spark: SparkSession, feed_dir: str, stream: bool = False,
               max_files_per_trigger: int | None = None) -> DataFrame:
-    """Every line of every file below ``feed_dir``: file_name, line_no, file_time, value.
-
-    Files are read whole (a feed file is one delivery, a few seconds of
-    snapshots) and split on newlines, so line numbers are exact and empty
-    lines are kept.  A newline at a file's end closes its last line.  ``file_name`` is relative to ``feed_dir``; ``file_time``
-    is the file's modification time.  ``line_id`` is a hash of file name and
-    line number, unique per line.  With ``stream`` the directory is watched
-    and new files are picked up as they arrive, oldest first.
+    """Every line of every file below ``feed_dir``: line_id, file_name, line_no, file_time, value.
+
+    Lines end with newlines; one at a file's end closes its last line, and empty
+    lines are kept.  ``file_name`` is relative to ``feed_dir``; ``file_time`` is the
+    file's modification time.  ``line_id`` is a hash of file name and line number,
+    unique per line.  Small files are read whole, large ones in splits.  With
+    ``stream`` the directory is watched and new files, each a delivery of a few
+    seconds of snapshots, are picked up whole as they arrive, oldest first.
     """
+    def files(reader):
+        return reader.format("text").option("recursiveFileLookup", "true")
+
     if stream:
         # Feed files keep their delivery time as modification time, which can be
         # weeks old; age alone never hides a file from the stream.
-        reader = (spark.readStream.format("text").option("wholetext", "true")
-                  .option("recursiveFileLookup", "true").option("maxFileAge", "36500d"))
+        reader = files(spark.readStream).option("wholetext", "true").option("maxFileAge", "36500d")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        raw = reader.load(feed_dir)
-    else:
-        raw = (spark.read.format("text").option("wholetext", "true")
-               .option("recursiveFileLookup", "true").load(feed_dir))
+        return _whole_files(reader.load(feed_dir), feed_dir)
+    large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    small = _whole_files(files(spark.read).option("wholetext", "true").load(feed_dir).where(~large), feed_dir)
+    return small.unionByName(_split_files(files(spark.read).option("lineSep", "\n").load(feed_dir).where(large), feed_dir))
+
+
+def _file_name(feed_dir: str) -> Column:
     base = unquote(_dir_uri(feed_dir))
     path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
-    rel = F.regexp_replace(F.regexp_replace(path, r"^file:/+", "/"), "^" + _regex_quote(
+    return F.regexp_replace(F.regexp_replace(path, r"^file:/+", "/"), "^" + _regex_quote(
         base.replace("file://", "").replace("file:", "")) + "/", "")
-    files = raw.select(rel.alias("file_name"), F.col("_metadata.file_modification_time").alias("file_time"),
-                       F.col("value").alias("text"))
-    lines = files.select("file_name", "file_time",
-                         F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n", -1)).alias("pos", "value"))
-    return lines.select(
-        F.xxhash64("file_name", "pos").alias("line_id"), "file_name",
-        (F.col("pos") + 1).cast("int").alias("line_no"), "file_time", "value")
+
+
+def _numbered(lines: DataFrame, pos: Column) -> DataFrame:
+    return lines.select(F.xxhash64("file_name", pos.cast("int")).alias("line_id"), "file_name", (pos + 1).cast("int").alias("line_no"), "file_time", "value")
+
+
+def _whole_files(raw: DataFrame, feed_dir: str) -> DataFrame:
+    named = raw.select(_file_name(feed_dir).alias("file_name"), F.col("_metadata.file_modification_time").alias("file_time"), F.col("value").alias("text"))
+    return _numbered(named.select("file_name", "file_time", F.posexplode(F.split(F.regexp_replace("text", r"\n\z", ""), "\n", -1)).alias("pos", "value")),
+                     F.col("pos"))
+
+
+def _split_files(raw: DataFrame, feed_dir: str) -> DataFrame:
+    """Lines read in splits, numbered by the line counts of a file's earlier splits.
+
+    A task's rows have rising row ids, and each split is read in order by one
+    task, so a line's place in its split is its distance to the split's first row.
+    """
+    rows = raw.select(_file_name(feed_dir).alias("file_name"), F.col("_metadata.file_modification_time").alias("file_time"),
+                      F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("row"), "value")
+    earlier = Window.partitionBy("file_name").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = rows.groupBy("file_name", "split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    splits = splits.select("file_name", "split", (F.coalesce(F.sum("lines").over(earlier), F.lit(0)) - F.col("first")).alias("shift"))
+    # One row per split of a large file: less than a millionth of the feed.
+    return _numbered(rows.join(F.broadcast(splits), ["file_name", "split"]), F.col("row") + F.col("shift"))
 
 
 def _regex_quote(s: str) -> str:

@@ -41,11 +41,13 @@ def read_feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal rows out evenly before CPU-heavy work on each row (JSON parsing).
+    """Deal rows out evenly before CPU-heavy work on each row (JSON parsing), if too few tasks would read them.
 
-    A table written as one large row group is otherwise read by a single task.
+    A small table written as one row group is otherwise read by a single task.
+    Tables with a split for every core are left as they are, without a shuffle.
     """
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,21 +131,22 @@ def start_arrival_reports(spark: SparkSession, feed_dir: str, out_dir: str, chec
                           interval: str = "60 seconds", console: bool = False) -> dict[str, StreamingQuery]:
     """Start the landing query ("lines") and the reports "profit", "rsi" and "volume".
 
+    What has arrived already is landed first, so the reports begin with all of it.
     Report files go to ``<out_dir>/<report>``, landed lines to ``<out_dir>/lines``.
     Started again with the same folders, each query goes on from its checkpoint.
     See ``finish_arrival_reports`` to stop them.
     """
-    def start(df: DataFrame, name: str) -> StreamingQuery:
+    def start(df: DataFrame, name: str, **trigger) -> StreamingQuery:
         writer = df.writeStream if name == "lines" else df.writeStream.outputMode("update").foreachBatch(
             report_writer(name, os.path.join(out_dir, name), console))
         if name == "lines":
             writer = writer.format("parquet").option("path", os.path.join(out_dir, name))
         return (writer.queryName(f"arrival_{name}").option("checkpointLocation", os.path.join(checkpoint_root, name))
-                .trigger(processingTime=interval).start())
+                .trigger(**(trigger or {"processingTime": interval})).start())
 
-    landing = start(landed_lines(FD.validate_lines(FD.scan_feed(spark, feed_dir, stream=True))), "lines")
-    os.makedirs(os.path.join(out_dir, "lines"), exist_ok=True)
-    started = {"lines": landing}
+    lines = landed_lines(FD.validate_lines(FD.scan_feed(spark, feed_dir, stream=True)))
+    start(lines, "lines", availableNow=True).awaitTermination()
+    started = {"lines": start(lines, "lines")}
     for name in REPORTS:
         rows = watched_rows(spark.readStream.schema(LANDED).parquet(os.path.join(out_dir, "lines")), symbols)
         started[name] = start(minute_states(rows) if name == "rsi" else window_sums(rows, name), name)
