@@ -74,14 +74,14 @@ def segmented_affine_scan(a: np.ndarray, gains: np.ndarray, losses: np.ndarray,
     return A, G, L
 
 
-def smoothing_steps(n: np.ndarray, gain: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
+def smoothing_steps(n: np.ndarray, gain: np.ndarray, period: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Per-row affine step of the running gain (or loss) average.
 
     Quote n = 1 starts at 0; below the period the changes are summed; at the
     period the sum is divided by it (so the seed holds period - 1 changes);
     after it, Wilder smoothing G = ((period - 1) * G + gain) / period.
     """
-    p = float(period)
+    p = np.asarray(period, dtype=np.float64)
     a = np.where(n < period, 1.0, np.where(n == period, 1.0 / p, (p - 1.0) / p))
     b = np.where(n < period, gain, gain / p)
     b = np.where(n <= 1, 0.0, b)
@@ -89,6 +89,10 @@ def smoothing_steps(n: np.ndarray, gain: np.ndarray, period: int) -> tuple[np.nd
     return a, b
 
 
+def _period_of(pdf: pd.DataFrame, period: int | str) -> int | np.ndarray:
+    return pdf[period].to_numpy() if isinstance(period, str) else period
+
+
 class _Batch:
     """Segment bookkeeping for one sorted Arrow batch, continuing the previous one."""
 
@@ -146,14 +150,15 @@ def _join_segments(rows: DataFrame, info: DataFrame, keys: list[str]) -> DataFra
     return left.join(side, cond, "inner").select(*[F.col(f"_row.{c}") for c in rows.columns], *extra)
 
 
-def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str, period: int | None = None,
+def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str, period: int | str | None = None,
                    num_partitions: int | None = None, state: DataFrame | None = None) -> DataFrame:
     """Add n, change, gain, loss (and with ``period`` avg_gain, avg_loss) per key.
 
     Rows of each key are ordered by ``order`` (which must be unique within a
     key); ``n`` is the 1-based place, ``change`` the difference to the
     previous value (null for n = 1), ``gain``/``loss`` its positive and
-    negative parts (0 for n = 1).  All input columns are kept.
+    negative parts (0 for n = 1).  All input columns are kept.  ``period`` may
+    name one of the ``keys``, for series with periods of their own.
 
     ``state`` continues series that began earlier: one row per key with the
     columns of its last row, ``value``, n, avg_gain and avg_loss.
@@ -207,8 +212,8 @@ def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
             res["gain"] = bt.gain
             res["loss"] = bt.loss
             if period is not None:
-                a, bg = smoothing_steps(bt.n, bt.gain, period)
-                _, bl = smoothing_steps(bt.n, bt.loss, period)
+                a, bg = smoothing_steps(bt.n, bt.gain, _period_of(pdf, period))
+                _, bl = smoothing_steps(bt.n, bt.loss, _period_of(pdf, period))
                 A, Bg, Bl = segmented_affine_scan(a, bg, bl, bt.start)
                 g0 = pdf["_g0"].to_numpy(dtype=np.float64)
                 l0 = pdf["_l0"].to_numpy(dtype=np.float64)
@@ -227,7 +232,7 @@ def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
     return joined.mapInPandas(apply, out_schema)
 
 
-def _segment_maps(joined: DataFrame, keys: list[str], value: str, period: int) -> DataFrame:
+def _segment_maps(joined: DataFrame, keys: list[str], value: str, period: int | str) -> DataFrame:
     """One row per (task, key) segment: its composed smoothing step (A, Bg, Bl)."""
     key_fields = [joined.schema[c] for c in keys]
     schema = T.StructType([T.StructField(PART, T.IntegerType(), False), *key_fields,
@@ -241,8 +246,8 @@ def _segment_maps(joined: DataFrame, keys: list[str], value: str, period: int) -
             if len(pdf) == 0:
                 continue
             bt = _Batch(pdf, keys, value, carry)
-            a, bg = smoothing_steps(bt.n, bt.gain, period)
-            _, bl = smoothing_steps(bt.n, bt.loss, period)
+            a, bg = smoothing_steps(bt.n, bt.gain, _period_of(pdf, period))
+            _, bl = smoothing_steps(bt.n, bt.loss, _period_of(pdf, period))
             A, Bg, Bl = segmented_affine_scan(a, bg, bl, bt.start)
             last = np.r_[np.flatnonzero(bt.start)[1:] - 1, len(pdf) - 1]
             rows = pdf.iloc[last][[PART, *keys]].reset_index(drop=True)

@@ -110,15 +110,31 @@ def volume_series(u: DataFrame) -> DataFrame:
     return u.select("symbol", "ts", "snapshot_id", "volume")
 
 
-def daily_bars(quotes: DataFrame) -> DataFrame:
+BAR_COLUMNS = ["symbol", "day", "open", "high", "low", "close", "volume", "n"]
+
+
+def part_bars(quotes: DataFrame, order: tuple[str, ...] = ("ts", "snapshot_id")) -> DataFrame:
     """One bar per symbol and UTC day from usable quotes whose missing numbers are null.
 
-    Open and close are the first and last ones present by (ts, snapshot_id).
+    Open and close are the first and last ones present by ``order``; ``open_at``
+    and ``close_at`` keep their places, so that bars of parts of a day can be merged.
     """
     def when(field: str) -> Column:
-        return F.when(F.col(field).isNotNull(), F.struct("ts", "snapshot_id"))
+        return F.when(F.col(field).isNotNull(), F.struct(*order))
 
     return quotes.groupBy("symbol", F.to_date("ts").alias("day")).agg(
         F.min_by("open", when("open")).alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
         F.max_by("close", when("close")).alias("close"), F.coalesce(F.sum("volume"), F.lit(0.0)).alias("volume"),
-        F.count(F.lit(1)).alias("n"))
+        F.count(F.lit(1)).alias("n"), F.min(when("open")).alias("open_at"), F.max(when("close")).alias("close_at"))
+
+
+def merged_bars(parts: DataFrame, *extra: Column) -> DataFrame:
+    """Whole bars from the bars of a day's parts, with optional extra aggregates."""
+    return parts.groupBy("symbol", "day").agg(
+        F.min_by("open", "open_at").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+        F.max_by("close", "close_at").alias("close"), F.sum("volume").alias("volume"), F.sum("n").alias("n"), *extra)
+
+
+def daily_bars(quotes: DataFrame) -> DataFrame:
+    """One bar per symbol and UTC day from usable quotes whose missing numbers are null."""
+    return part_bars(quotes).select(*BAR_COLUMNS)

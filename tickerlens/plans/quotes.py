@@ -6,11 +6,16 @@ Each function takes ``(spark, data_dir)`` and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerlens.operators import glitches as G
 from tickerlens.operators import quotes as Q
 from tickerlens.operators import windows as W
+from tickerlens.operators.correlation import hourly_changes, most_alike
+from tickerlens.session import checkpoint_dir, scratch_dir
 from tickerlens.sources.tables import read_quotes, read_watchlists
 
 CORE = "core"
@@ -64,6 +69,29 @@ def daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.daily_bars(Q.usable_quotes(read_quotes(spark, data_dir), missing=None))
 
 
+def correlated_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every symbol, the ten others whose hourly price changes are most like its own.  Runs jobs when called."""
+    return most_alike(hourly_changes(_u(spark, data_dir)))
+
+
+def price_glitches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Missing or outlying prices; their quotes are set aside and the others written as a clean quote table.
+
+    Writes ``<out_dir>/clean``, with the columns of ``last_quote``, and
+    ``<out_dir>/set_aside``: a row per faulty price, with its quote.  Without
+    ``out_dir``, a fresh folder below the checkpoint folder is used.
+    """
+    out = out_dir or scratch_dir(spark, "glitches")
+    checkpoint_dir(spark)
+    u = _u(spark, data_dir).checkpoint()
+    key = ["snapshot_id", "symbol"]
+    found = G.price_glitches(u).select(*key, "field", "price", "typical", "reason")
+    u.join(found, key).write.mode("overwrite").parquet(os.path.join(out, "set_aside"))
+    aside = spark.read.parquet(os.path.join(out, "set_aside"))
+    u.join(aside, key, "left_anti").select(*u.columns).write.mode("overwrite").parquet(os.path.join(out, "clean"))
+    return aside.select(*key, "field", "ts", "price", "typical", "reason")
+
+
 # -- windows ----------------------------------------------------------------
 
 def moving_averages(spark: SparkSession, data_dir: str) -> DataFrame:

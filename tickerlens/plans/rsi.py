@@ -14,6 +14,7 @@ from tickerlens.functions.time import wall_clock_as_utc
 from tickerlens.operators import quotes as Q
 from tickerlens.operators import rsi as R
 from tickerlens.operators import windows as W
+from tickerlens.operators.backtest import rsi_trades, trade_results
 from tickerlens.operators.signals import rsi_signals, signal_outcomes
 from tickerlens.session import checkpoint_dir
 from tickerlens.sources.events import hourly_closes, watched_event_bars
@@ -101,6 +102,14 @@ def rsi_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
         "symbol", "snapshot_id", "ts", "zone", "rsi", "close", "exit_ts", "exit_close", "outcome")
 
 
+def rsi_backtest(spark: SparkSession, data_dir: str, periods: tuple[int, ...] = (7, 10, 14, 21)) -> DataFrame:
+    """What trading every symbol on its own RSI would have earned, for several RSI periods at once."""
+    keys = ["period", "symbol"]
+    series = _series(spark, data_dir).withColumn("period", F.explode(F.lit(list(periods))))
+    trades = rsi_trades(R.rsi(series, keys, ORDER, period="period"), keys)
+    return trade_results(trades, keys)
+
+
 def rsi_events_hourly(spark: SparkSession, data_dir: str, period: int = 14) -> DataFrame:
     """RSI of every event type over hourly bars, each closing at the value of the hour's last event."""
     r = R.rsi(hourly_closes(read_events(spark, data_dir)), ["event_type"], ["hour"], period=period)

@@ -23,6 +23,7 @@ ever inferred, and all of it runs inside the JVM.
 from __future__ import annotations
 
 import os
+from datetime import date, timedelta
 from functools import reduce
 from pathlib import Path
 from urllib.parse import unquote
@@ -56,7 +57,7 @@ WHOLE_FILE_BYTES = 64 << 20
 
 
 def scan_feed(spark: SparkSession, feed_dir: str, stream: bool = False,
-              max_files_per_trigger: int | None = None) -> DataFrame:
+              max_files_per_trigger: int | None = None, day: date | None = None) -> DataFrame:
     """Every line of every file below ``feed_dir``: line_id, file_name, line_no, file_time, value.
 
     Lines end with newlines; one at a file's end closes its last line, and empty
@@ -65,9 +66,15 @@ def scan_feed(spark: SparkSession, feed_dir: str, stream: bool = False,
     unique per line.  Small files are read whole, large ones in splits.  With
     ``stream`` the directory is watched and new files, each a delivery of a few
     seconds of snapshots, are picked up whole as they arrive, oldest first.
+    With ``day``, only the files that arrived on that UTC date are read.
     """
     def files(reader):
-        return reader.format("text").option("recursiveFileLookup", "true")
+        reader = reader.format("text").option("recursiveFileLookup", "true")
+        if day is None:
+            return reader
+        # Both bounds are exclusive, and file times have whole milliseconds.
+        return reader.option("modifiedAfter", f"{day - timedelta(days=1)}T23:59:59.999").option(
+            "modifiedBefore", f"{day + timedelta(days=1)}T00:00:00").option("timeZone", "UTC")
 
     if stream:
         # Feed files keep their delivery time as modification time, which can be
@@ -138,8 +145,11 @@ def _element(e: Column, i: Column) -> Column:
         *[_field_text(e, f"$.priceData.{f}").alias(f"{f}_text") for f in PRICE_FIELDS])
 
 
-def validate_lines(lines: DataFrame) -> DataFrame:
-    """Add ``reason`` (NULL when accepted) and ``quotes`` (typed elements with a symbol)."""
+def validate_lines(lines: DataFrame, missing: float | None = 0.0) -> DataFrame:
+    """Add ``reason`` (NULL when accepted) and ``quotes`` (typed elements with a symbol).
+
+    A missing or null number reads as ``missing``.
+    """
     set_results(lines.sparkSession)
     # The parser ignores text after a complete value.  With the line as the first of
     # two elements, such text is seen: there are then fewer or more than two.
@@ -172,7 +182,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         return F.struct(
             x["symbol"].alias("symbol"), x["element"].alias("element"),
             x["ts"].alias("ts"),
-            *[F.coalesce(x[f"{f}_text"].cast("double"), F.lit(0.0)).alias(f) for f in PRICE_FIELDS])
+            *[F.coalesce(x[f"{f}_text"].cast("double"), F.lit(missing)).alias(f) for f in PRICE_FIELDS])
 
     quotes = F.transform(F.filter("_el", with_sym), typed)
     out = step3.withColumn("reason", reason)
