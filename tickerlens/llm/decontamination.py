@@ -46,44 +46,73 @@ def rolling(ids: np.ndarray, length: int) -> np.ndarray:
 
 
 class Items:
-    """Benchmark items as word ids, with an index of their seeds."""
+    """Benchmark items as word ids, with an index of their seeds.
+
+    All items' words lie one after another, so that a seed's place names its item too.
+    """
 
     def __init__(self, seed: int, items: list[tuple[int, str | None]]):
         self.ids: dict[str, int] = {}
         self.items = []
-        self.seeds: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(lambda: defaultdict(list))
+        seeds: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)
+        end = 0
         for key, text in items:
             tokens = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words(text)], dtype=np.int64)
             if len(tokens):
                 length = min(seed, len(tokens))  # an item shorter than a seed is its own seed
-                for at, h in enumerate(rolling(tokens, length).tolist()):
-                    self.seeds[length][h].append((len(self.items), at))
+                hashes = rolling(tokens, length)
+                seeds[length].append((hashes, end + np.arange(len(hashes))))
                 self.items.append((key, tokens, length))
-        self.sorted = {n: np.sort(np.fromiter(s, dtype=np.uint64, count=len(s))) for n, s in self.seeds.items()}
-
-    def tiles(self, text: str | None) -> Iterator[tuple[int, int, int, int]]:
-        """(item, marked words, item's words, longest tile) for each item with a shared seed."""
+                end += len(tokens)
+        self.sizes = np.array([len(tokens) for _, tokens, _ in self.items], dtype=np.int64)
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.seeds = {}
+        for length, found in seeds.items():
+            hashes, places = (np.concatenate(part) for part in zip(*found))
+            order = np.argsort(hashes, kind="stable")
+            self.seeds[length] = hashes[order], places[order]
+
+    def tiles(self, text: str | None, coverage: float) -> Iterator[tuple[int, int, int, int]]:
+        """(item, marked words, item's words, longest tile) for each item of which the share ``coverage`` is marked.
+
+        Words outside shared seeds are never marked.  Items whose shared seeds cover
+        too few words are left out before any tiling, so a phrase that many items
+        have in common costs little.
+        """
         get = self.ids.get
         tokens = np.array([get(w, 0) for w in words(text)], dtype=np.int64)
-        shared: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for length, known in self.sorted.items():
+        unknown = np.concatenate([[0], np.cumsum(tokens == 0)])
+        for length, (known, places) in self.seeds.items():
             if len(tokens) < length:
                 continue
-            unknown = np.concatenate([[0], np.cumsum(tokens == 0)])
             starts = np.flatnonzero(unknown[length:] == unknown[:-length])
-            if not len(starts):
-                continue
             hashes = rolling(tokens, length)[starts]
-            place = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            hit = known[place] == hashes
-            for start, h in zip(starts[hit].tolist(), hashes[hit].tolist()):
-                for item, at in self.seeds[length][h]:
-                    shared[item].append((start, at))
-        for item, seeds in shared.items():
-            key, own, length = self.items[item]
-            marked, longest = tile(tokens, own, seeds, length)
-            if marked:
-                yield key, marked, len(own), longest
+            order = np.argsort(hashes, kind="stable")
+            distinct, first = np.unique(hashes[order], return_index=True)
+            lo, hi = np.searchsorted(known, distinct, "left"), np.searchsorted(known, distinct, "right")
+            shared = np.flatnonzero(hi > lo)
+            if not len(shared):
+                continue
+            at = np.sort(np.concatenate([places[lo[k]:hi[k]] for k in shared]))
+            item = np.searchsorted(self.begins, at, "right") - 1
+            last = np.append(item[1:] != item[:-1], True)
+            reach = np.where(last, length, np.minimum(np.diff(at, append=0), length))
+            able = np.bincount(item, reach, len(self.items)) >= coverage * self.sizes
+            able &= np.bincount(item, minlength=len(self.items)) > 0
+            seeds: dict[int, list[tuple[int, int]]] = defaultdict(list)
+            for k in shared if able.any() else ():
+                at = places[lo[k]:hi[k]]
+                item = np.searchsorted(self.begins, at, "right") - 1
+                fit = able[item]
+                if fit.any():
+                    here = starts[order[first[k]:first[k + 1] if k + 1 < len(first) else None]].tolist()
+                    for i, j in zip(item[fit].tolist(), (at - self.begins[item])[fit].tolist()):
+                        seeds[i].extend((start, j) for start in here)
+            for i, pairs in seeds.items():
+                key, own, _ = self.items[i]
+                marked, longest = tile(tokens, own, pairs, length)
+                if marked and marked >= coverage * len(own):
+                    yield key, marked, len(own), longest
 
 
 def tile(left: np.ndarray, right: np.ndarray, seeds: list[tuple[int, int]], least: int) -> tuple[int, int]:
@@ -127,18 +156,16 @@ def item_blocks(items: DataFrame, seed: int, block_words: int) -> Iterator[Broad
         yield items.sparkSession.sparkContext.broadcast((seed, [tuple(r) for r in rows]))
 
 
-def held_items(index: Items, text: str | None, coverage: float) -> Iterator[tuple[int, int, int, int]]:
-    return (found for found in index.tiles(text) if found[1] >= coverage * found[2])
-
-
 def contaminated(docs: DataFrame, items: DataFrame, seed: int = 5, coverage: float = 0.5, block_words: int = 2_000_000,
                  id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text") -> DataFrame:
     """Pairs of documents and benchmark items that they hold.
 
     Returns (id, item, marked_words, item_words, longest_tile, coverage) where
     at least the share ``coverage`` of the item's words is marked.  Null and
-    empty texts match nothing; repeated rows are judged one by one.  Each block
-    of items takes one pass over the documents.
+    empty texts match nothing; repeated rows are judged one by one.  An item
+    shorter than ``seed`` is held by every document that has its words in a row,
+    so leave out items of a word or two.  Each block of items takes one pass over
+    the documents.
     """
     items = items.select(F.col(item_col).alias("key"), F.col(item_text_col).cast("string").alias("text"))
     source = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
@@ -152,7 +179,7 @@ def contaminated(docs: DataFrame, items: DataFrame, seed: int = 5, coverage: flo
             for batch in batches:
                 rows, found = [], []
                 for row, text in enumerate(batch.column(1).to_pylist()):
-                    for key, marked, own, longest in held_items(index, text, coverage):
+                    for key, marked, own, longest in index.tiles(text, coverage):
                         rows.append(row)
                         found.append((key, marked, own, longest, marked / own))
                 if rows:
@@ -175,7 +202,7 @@ def without_items(docs: DataFrame, items: DataFrame, seed: int = 5, coverage: fl
             index = Items(*sent.value)
             for batch in batches:
                 texts = batch.column(at).to_pylist()
-                yield batch.filter(pa.array([next(held_items(index, t, coverage), None) is None for t in texts], pa.bool_()))
+                yield batch.filter(pa.array([next(index.tiles(t, coverage), None) is None for t in texts], pa.bool_()))
         return rest.mapInArrow(run, docs.schema)
 
     return reduce(clean, item_blocks(items, seed, block_words), docs)
