@@ -38,13 +38,13 @@ def update_daily_bars(spark: SparkSession, feed_dir: str, run: date, table_dir:
         new = part_bars(feed_quotes(validated), tuple(FEED_ORDER))
         parts = os.path.join(table_dir, "parts")
         own = os.path.join(parts, f"run={run}")
-        new.repartition("day").write.mode("overwrite").partitionBy("day").parquet(own)
+        new.write.mode("overwrite").partitionBy("day").parquet(own)
     finally:
         validated.unpersist()
     days = [r.day for r in spark.read.schema(new.schema).parquet(own).select("day").distinct().collect()]
     if days:
         stored = spark.read.schema(new.schema.add("run", "date")).parquet(parts).where(F.col("day").isin(days))
         bars = merged_bars(stored, F.min("run").alias("first_run"), F.max("run").alias("last_run"))
-        (bars.repartition("day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (bars.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("day").parquet(os.path.join(table_dir, "bars")))
     return sorted(days)
