@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
 import re
+import time
 
 import pandas as pd
 import pytest
@@ -179,6 +181,16 @@ def test_file_names_and_last_newline(spark, tmp_path):
     assert found == [("a b/c+d%.json", 1, "one"), ("a b/c+d%.json", 2, ""), ("a b/c+d%.json", 3, " two"), ("a b/c+d%.json", 4, ""), ("plain.json", 1, "x")]
 
 
+def test_last_quotes_of_a_very_long_line(spark):
+    """The work grows with the line's length; sorting it anew for every quote would take minutes here."""
+    made_up = spark.range(1).select(F.transform(F.sequence(F.lit(0), F.lit(29_999)), lambda i: F.struct(
+        F.concat(F.lit("S"), (i * 7919 % 15_000).cast("string")).alias("symbol"), i.alias("element"))).alias("quotes"))
+    began = time.monotonic()
+    last = made_up.select(F.explode(FD.last_per_symbol(F.col("quotes"))).alias("q")).select("q.*").collect()
+    assert time.monotonic() - began < 60
+    assert len(last) == 15_000 and {r.element for r in last} == set(range(15_000, 30_000))
+
+
 def test_ingest_stops_at_a_rejected_line(spark, tmp_path):
     from tickerlens.reports.jobs import RejectedLinesError
     from tickerlens.sources.ingest import ingest_feed

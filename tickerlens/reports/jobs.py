@@ -61,13 +61,14 @@ def first_lines(spark: SparkSession, feed_dir: str, watchlists: DataFrame, repor
                 list_name: str = "core", k: int = 10) -> DataFrame:
     """Preview: the first k lines of every period of the reports, printed and returned.  Writes no report files."""
     symbols = watch_symbols(watchlists, list_name)
-    quotes = feed_quotes(FD.validate_lines(FD.scan_feed(spark, feed_dir)), symbols)
+    checkpoint_dir(spark)
+    # The watched quotes are a small share of the feed; each report reads them again, the feed itself only once.
+    quotes = feed_quotes(FD.validate_lines(FD.scan_feed(spark, feed_dir)), symbols).checkpoint()
     parts = []
     for name in reports:
         period, seq = PERIODS[name]
         lines = report_lines(quotes, symbols, FEED_ORDER, name).where(F.col(seq) <= k)
         parts.append(lines.select(F.lit(name).alias("report"), F.col(period).alias("period_end"), F.col(seq).alias("seq"), "line"))
-    checkpoint_dir(spark)
     first = reduce(DataFrame.unionByName, parts).checkpoint()
     for row in first.orderBy("report", "period_end", "seq").toLocalIterator():
         print(row["report"], row["period_end"], row["line"])
@@ -93,7 +94,9 @@ def run_report_jobs(spark: SparkSession, feed_dir: str, watchlists: DataFrame, o
     validated = FD.validate_lines(FD.scan_feed(spark, feed_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine(validated, out_dir, on_error)
-        quotes = feed_quotes(validated, symbols)
+        checkpoint_dir(spark)
+        # The watched quotes are a small share of the feed, which the reports need not go through again.
+        quotes = feed_quotes(validated, symbols).checkpoint()
         out = {}
         for name in reports:
             period, seq = PERIODS[name]
