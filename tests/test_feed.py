@@ -191,6 +191,20 @@ def test_last_quotes_of_a_very_long_line(spark):
     assert len(last) == 15_000 and {r.element for r in last} == set(range(15_000, 30_000))
 
 
+def test_clean_copy_lies_side_by_side(spark, tmp_path):
+    """One folder holds all copies, whatever the names of the feed files."""
+    from tickerlens.sources.ingest import original_name, write_clean_copy
+    names = ["a b/c+d%.json", "a b/e=1#2.json", "plain.json"]
+    for name in names:
+        path = tmp_path / "feed" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(_array(_valid()) + "\n[\n[]\n")
+    copy = write_clean_copy(spark, str(tmp_path / "feed"), str(tmp_path / "out"))
+    found = FD.scan_feed(spark, copy).select(original_name(F.col("file_name")).alias("name"), "line_no").collect()
+    assert sorted(map(tuple, found)) == [(name, line) for name in names for line in (1, 2)]
+    assert sum(os.path.isfile(os.path.join(copy, f)) for f in os.listdir(copy)) == len(os.listdir(copy)) == 3
+
+
 def test_ingest_stops_at_a_rejected_line(spark, tmp_path):
     from tickerlens.reports.jobs import RejectedLinesError
     from tickerlens.sources.ingest import ingest_feed
