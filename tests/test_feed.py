@@ -191,6 +191,13 @@ def test_last_quotes_of_a_very_long_line(spark):
     assert len(last) == 15_000 and {r.element for r in last} == set(range(15_000, 30_000))
 
 
+def test_fields_are_taken_in_one_pass(spark):
+    """One look at a line counts its values, and one takes all fields of all its quotes."""
+    lines = spark.range(1).select(F.col("id").alias("line_id"), F.col("id").cast("string").alias("value"))
+    plan = FD.validate_lines(lines)._jdf.queryExecution().analyzed().toString()
+    assert plan.count("try_variant_get(") == 2
+
+
 def test_clean_copy_lies_side_by_side(spark, tmp_path):
     """One folder holds all copies, whatever the names of the feed files."""
     from tickerlens.sources.ingest import original_name, write_clean_copy
