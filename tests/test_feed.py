@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import gzip
 import json
 import os
 import random
@@ -181,6 +182,24 @@ def test_file_names_and_last_newline(spark, tmp_path):
     assert found == [("a b/c+d%.json", 1, "one"), ("a b/c+d%.json", 2, ""), ("a b/c+d%.json", 3, " two"), ("a b/c+d%.json", 4, ""), ("plain.json", 1, "x")]
 
 
+def test_many_small_files_are_read_in_few_tasks(spark, tmp_path):
+    for i in range(300):
+        (tmp_path / f"{i}.json").write_text("[]\n")
+    scanned = FD.scan_feed(spark, str(tmp_path))
+    assert scanned.count() == 300
+    assert scanned.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+
+
+def test_packed_files_are_unpacked(spark, tmp_path):
+    (tmp_path / "empty.json").touch()
+    (tmp_path / "plain.json").write_text("[]\n\n[1]")
+    with gzip.open(tmp_path / "packed.json.gz", "wt") as f:
+        f.write("[]\n\n[2]\n")
+    rows = FD.scan_feed(spark, str(tmp_path)).orderBy("file_name", "line_no").collect()
+    assert [(r.file_name, r.line_no, r.value) for r in rows] == [
+        (name, i, v) for name, last in (("packed.json.gz", "[2]"), ("plain.json", "[1]")) for i, v in enumerate(("[]", "", last), 1)]
+
+
 def test_last_quotes_of_a_very_long_line(spark):
     """The work grows with the line's length; sorting it anew for every quote would take minutes here."""
     made_up = spark.range(1).select(F.transform(F.sequence(F.lit(0), F.lit(29_999)), lambda i: F.struct(
