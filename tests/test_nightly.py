@@ -44,5 +44,8 @@ def test_nightly_bars(spark, tmp_path):
     for again in (days[2], days[0]):
         update_daily_bars(spark, str(feed), again, table)
         assert {(r.symbol, r.day): tuple(r)[2:] for r in read_bars(spark, table).collect()} == bars
+    listed, caught_up = FD.list_feed(spark, str(feed)), str(tmp_path / "caught_up")
+    assert [update_daily_bars(spark, str(feed), day, caught_up, listed) for day in days] == touched
+    assert {(r.symbol, r.day): tuple(r)[2:] for r in read_bars(spark, caught_up).collect()} == bars
     whole = part_bars(feed_quotes(FD.validate_lines(FD.scan_feed(spark, str(feed)), missing=None)), tuple(FEED_ORDER))
     assert sorted(whole.select(*BAR_COLUMNS).collect()) == sorted(read_bars(spark, table).select(*BAR_COLUMNS).collect())

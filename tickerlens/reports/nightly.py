@@ -27,12 +27,13 @@ def read_bars(spark: SparkSession, table_dir: str) -> DataFrame:
         "symbol", "day", "open", "high", "low", "close", "volume", "n", "first_run", "last_run")
 
 
-def update_daily_bars(spark: SparkSession, feed_dir: str, run: date, table_dir: str) -> list[date]:
+def update_daily_bars(spark: SparkSession, feed_dir: str, run: date, table_dir: str, files: DataFrame | None = None) -> list[date]:
     """Add the feed files that arrived on ``run`` to the bars below ``table_dir``; returns the days renewed.
 
     Rejected lines go to ``<table_dir>/rejected/<run>/rejects`` with their reason.
+    To catch up on several dates, list the feed once with ``list_feed`` and pass it as ``files``.
     """
-    validated = FD.validate_lines(FD.scan_feed(spark, feed_dir, day=run), missing=None).persist(StorageLevel.MEMORY_AND_DISK)
+    validated = FD.validate_lines(FD.scan_feed(spark, feed_dir, day=run, files=files), missing=None).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         quarantine(validated, os.path.join(table_dir, "rejected", str(run)), "quarantine")
         new = part_bars(feed_quotes(validated), tuple(FEED_ORDER))
