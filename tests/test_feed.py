@@ -278,3 +278,10 @@ def test_large_tables_are_parsed_without_a_shuffle(spark, tmp_path):
         assert "Exchange" not in FP.feed_parse(spark, str(tmp_path))._jdf.queryExecution().toString()
     finally:
         spark.conf.set("spark.sql.files.openCostInBytes", before)
+
+
+def test_last_quotes_sort_a_line_once(spark):
+    made_up = spark.createDataFrame([(None,), ([],), ([("B", 0), ("A", 1), ("B", 2)],)], "quotes array<struct<symbol: string, element: int>>")
+    last = made_up.select(FD.last_per_symbol(F.col("quotes")).alias("last"))
+    assert [r.last and [tuple(q) for q in r.last] for r in last.collect()] == [None, [], [("A", 1), ("B", 2)]]
+    assert last._jdf.queryExecution().analyzed().toString().count("sort_array(") == 1
