@@ -6,6 +6,7 @@ import datetime as dt
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_frame
 from tickerlens.operators import rsi as R
@@ -123,3 +124,26 @@ def test_rsi_goes_on_from_a_saved_state(spark):
     expect = brute_rsi(series.toPandas(), ["symbol"], order)
     later = expect[expect.ts >= dt.datetime(2026, 3, 2, 9, 30, 3)]
     assert_same_rows(spark_frame(got.select(*cols)), later[cols])
+
+
+def test_several_periods_leave_the_ordered_rows_in_place(spark):
+    """One layout serves all periods, and no join shuffles it again; series without a name or without rows stay as they are."""
+    order = ["ts", "snapshot_id"]
+    series = built_series(spark)
+    unnamed = series.where("symbol = 'MIX'").withColumn("symbol", F.lit(None).cast("string"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # tables of any size are then joined as large ones
+    try:
+        got = R.rsi(series.unionByName(unnamed), ["symbol"], order, period=(3, 10))
+        plan = got._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastExchange" in plan and "Exchange hashpartitioning" not in plan
+        rows = spark_frame(got)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    cols = ["symbol", "ts", "snapshot_id", "close", "n", "avg_gain", "avg_loss", "ready", "rsi"]
+    for period in (3, 10):
+        expect = brute_rsi(series.toPandas(), ["symbol"], order, period)[cols]
+        of_period = rows[rows.period == period]
+        assert_same_rows(of_period[of_period.symbol.notna()][cols], expect)
+        assert_same_rows(of_period[of_period.symbol.isna()][cols[1:]], expect[expect.symbol == "MIX"][cols[1:]])
+    assert R.rsi(series.limit(0), ["symbol"], order, period=(3, 10)).isEmpty()

rsi_backtest: order the quotes once for all RSI periods

Symptom: rsi_backtest shuffled 982 MB for 0.06 GB of quotes, because each quote was copied for every period first and all copies were then shuffled twice more to join them with small tables of series totals.
Evidence: over 0.06 GB, the copies took 302 MB of shuffle to put in order and 229 MB for each of the two joins; sorting for these joins took much of the CPU time.
Fix: quotes are put in order once and smoothed for each period where they lie. Only a task's first and last series reach into other tasks, so the tables joined to the rows have one row per task and are broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1876 -> 814 s, shuffle 9.11 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 606 -> 403 MB; at 6 GB of input CPU 9054 -> 3307 s, shuffle 49.96 -> 12.11 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 640 -> 472 MB; with hot keys, at 1 GB of input CPU 1632 -> 808 s, shuffle 8.32 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 573 -> 369 MB.

@@ -11,12 +11,15 @@ one symbol can hold a large share of all quotes.  Instead:
    window over the summaries gives each segment its row offset and the
    value just before it.
 3. Smoothing is an affine step ``G' = a*G + b`` per row, and affine steps
-   compose associatively.  One pass computes each segment's composed step;
-   one pass over the summaries gives each segment its starting G.
+   compose associatively.  One pass over the segments that go on in a later
+   task computes their composed steps; one pass over the summaries gives each
+   segment its starting G.
 4. A final pass applies everything row by row inside each task.
 
-Summary tables hold one row per segment (at most tasks + keys rows); Spark
-chooses how to join them by their size.
+Only a task's last segment can go on in a later task, and only its first one
+can come from an earlier task.  Summaries of just these have one row per task,
+however many rows and keys there are, so they are broadcast and the rows stay
+where step 1 put them.
 Within a task the work is vectorised with numpy over Arrow batches, carrying
 state between batches, so memory stays bounded by the batch size.
 """
@@ -89,10 +92,6 @@ def smoothing_steps(n: np.ndarray, gain: np.ndarray, period: int | np.ndarray) -
     return a, b
 
 
-def _period_of(pdf: pd.DataFrame, period: int | str) -> int | np.ndarray:
-    return pdf[period].to_numpy() if isinstance(period, str) else period
-
-
 class _Batch:
     """Segment bookkeeping for one sorted Arrow batch, continuing the previous one."""
 
@@ -131,40 +130,46 @@ class _Batch:
         self.loss = np.maximum(-chg, 0.0)
         self.seg_key = [pdf[c].iloc[-1] for c in cols] if m else None
 
+    def steps(self, period: int) -> tuple[np.ndarray, ...]:
+        """Each row's smoothing step composed with those before it in its segment."""
+        a, gains = smoothing_steps(self.n, self.gain, period)
+        _, losses = smoothing_steps(self.n, self.loss, period)
+        return segmented_affine_scan(a, gains, losses, self.start)
+
     def next_carry(self) -> dict:
         return {"seg": self.seg_key, "k": int(self.k[-1]), "last": float(self.value[-1])}
 
 
-def _schema_with(schema: T.StructType, extra: list[tuple[str, T.DataType]], drop: set[str]) -> T.StructType:
-    fields = [f for f in schema.fields if f.name not in drop]
-    fields += [T.StructField(n, t, True) for n, t in extra]
-    return T.StructType(fields)
+def _step_columns(period: int) -> list[str]:
+    return [f"_keep{period}", f"_gain{period}", f"_loss{period}"]
 
 
-def _join_segments(rows: DataFrame, info: DataFrame, keys: list[str]) -> DataFrame:
+def _join_segments(rows: DataFrame, info: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     side = info.alias("_seg")
     left = rows.alias("_row")
     cond = reduce(lambda x, y: x & y,
                   [F.col(f"_row.{c}").eqNullSafe(F.col(f"_seg.{c}")) for c in [PART, *keys]])
     extra = [F.col(f"_seg.{c}") for c in info.columns if c not in (PART, *keys)]
-    return left.join(side, cond, "inner").select(*[F.col(f"_row.{c}") for c in rows.columns], *extra)
+    return left.join(side, cond, how).select(*[F.col(f"_row.{c}") for c in rows.columns], *extra)
 
 
-def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str, period: int | str | None = None,
-                   num_partitions: int | None = None, state: DataFrame | None = None) -> DataFrame:
+def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
+                   period: int | tuple[int, ...] | None = None, num_partitions: int | None = None,
+                   state: DataFrame | None = None) -> DataFrame:
     """Add n, change, gain, loss (and with ``period`` avg_gain, avg_loss) per key.
 
     Rows of each key are ordered by ``order`` (which must be unique within a
     key); ``n`` is the 1-based place, ``change`` the difference to the
     previous value (null for n = 1), ``gain``/``loss`` its positive and
-    negative parts (0 for n = 1).  All input columns are kept.  ``period`` may
-    name one of the ``keys``, for series with periods of their own.
+    negative parts (0 for n = 1).  All input columns are kept.  With a tuple
+    of periods each row comes once per period, named in a column ``period``.
 
-    ``state`` continues series that began earlier: one row per key with the
-    columns of its last row, ``value``, n, avg_gain and avg_loss.
+    ``state`` continues series of one period that began earlier: one row per key
+    with the columns of its last row, ``value``, n, avg_gain and avg_loss.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
+    periods = (period,) if isinstance(period, int) else period or ()
     nparts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [*keys, *order]
     ranged = (df.repartitionByRange(nparts, *sort_cols).withColumn(PART, F.spark_partition_id())
@@ -180,25 +185,30 @@ def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
     info = seg.select(
         PART, *keys,
         F.coalesce(F.sum("_cnt").over(wk.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long").alias("_offset"),
-        F.lag("_last").over(wk).alias("_prev"))
-    info = info.checkpoint(eager=True)
+        F.lag("_last").over(wk).alias("_prev"), F.lead(PART).over(wk).isNotNull().alias("_goes_on"))
+    info = info.where((F.col("_offset") > 0) | F.col("_goes_on")).checkpoint(eager=True)
 
-    in_schema = ranged.schema
-    if period is not None:
-        maps = _segment_maps(_join_segments(ranged, info, keys).sortWithinPartitions(*[PART, *sort_cols]),
-                             keys, value, period)
+    if periods:
+        open_ended = info.where(F.col("_goes_on") & (F.col(PART) != BEFORE))
+        steps = _segment_steps(_join_segments(ranged, F.broadcast(open_ended), keys).sortWithinPartitions(PART, *sort_cols),
+                               keys, value, periods)
         if state is not None:
-            maps = maps.unionByName(state.select(F.lit(BEFORE).alias(PART), *keys, F.lit(0.0).alias("_A"),
-                                                 F.col("avg_gain").alias("_Bg"), F.col("avg_loss").alias("_Bl")))
-        info = _join_segments(info, _segment_starts(maps, keys), keys).checkpoint(eager=True)
-
-    joined = _join_segments(ranged, info, keys).sortWithinPartitions(*[PART, *sort_cols])
-    extra = [("n", T.LongType()), ("change", T.DoubleType()), ("gain", T.DoubleType()), ("loss", T.DoubleType())]
-    if period is not None:
-        extra += [("avg_gain", T.DoubleType()), ("avg_loss", T.DoubleType())]
-    internal = {PART, "_offset", "_prev", "_g0", "_l0"}
-    out_schema = _schema_with(in_schema, extra, internal)
-    out_cols = [f.name for f in out_schema.fields]
+            before = zip(_step_columns(period), (F.lit(0.0), F.col("avg_gain"), F.col("avg_loss")))
+            steps = steps.unionByName(state.select(F.lit(BEFORE).alias(PART), *keys, *[v.alias(c) for c, v in before]))
+        info = _segment_starts(_join_segments(info, steps, keys, "left"), keys, periods).checkpoint(eager=True)
+
+    continued = info.where(F.col("_offset") > 0).drop("_goes_on")
+    if state is None:  # otherwise there may be one for each key
+        continued = F.broadcast(continued)
+    starts = [c for c in continued.columns if c not in (PART, *keys)]
+    joined = (_join_segments(ranged, continued, keys, "left").na.fill(0, [c for c in starts if c != "_prev"])
+              .sortWithinPartitions(PART, *sort_cols))
+    added = ["n long", "change double", "gain double", "loss double"]
+    if periods:
+        added += ["avg_gain double", "avg_loss double"]
+    if isinstance(period, tuple):
+        added.append("period int")
+    out_schema = T.StructType([f for f in ranged.schema.fields if f.name != PART] + T.StructType.fromDDL(", ".join(added)).fields)
 
     def apply(batches):
         carry = None
@@ -206,77 +216,60 @@ def ordered_series(df: DataFrame, keys: list[str], order: list[str], value: str,
             if len(pdf) == 0:
                 continue
             bt = _Batch(pdf, keys, value, carry)
-            res = pdf.drop(columns=[c for c in pdf.columns if c in internal])
-            res["n"] = bt.n
-            res["change"] = bt.change
-            res["gain"] = bt.gain
-            res["loss"] = bt.loss
-            if period is not None:
-                a, bg = smoothing_steps(bt.n, bt.gain, _period_of(pdf, period))
-                _, bl = smoothing_steps(bt.n, bt.loss, _period_of(pdf, period))
-                A, Bg, Bl = segmented_affine_scan(a, bg, bl, bt.start)
-                g0 = pdf["_g0"].to_numpy(dtype=np.float64)
-                l0 = pdf["_l0"].to_numpy(dtype=np.float64)
+            res = pdf.drop(columns=[PART, *starts]).assign(n=bt.n, change=bt.change, gain=bt.gain, loss=bt.loss)
+            if not periods:
+                yield res
+            ends = {}
+            for p in periods:
+                keep, gains, losses = bt.steps(p)
+                g0, l0 = (pdf[c].to_numpy(dtype=np.float64) for c in _step_columns(p)[1:])
                 if bt.cont:
                     first = bt.group == 0
-                    g0 = np.where(first, carry["g"], g0)
-                    l0 = np.where(first, carry["l"], l0)
-                g, lo = rescaled(A * g0 + Bg, A * l0 + Bl)
-                res["avg_gain"] = g
-                res["avg_loss"] = lo
-            carry = bt.next_carry()
-            if period is not None:
-                carry["g"], carry["l"] = float(g[-1]), float(lo[-1])
-            yield res[out_cols]
+                    g0, l0 = np.where(first, carry[p][0], g0), np.where(first, carry[p][1], l0)
+                g, lo = rescaled(keep * g0 + gains, keep * l0 + losses)
+                ends[p] = float(g[-1]), float(lo[-1])
+                yield res.assign(avg_gain=g, avg_loss=lo, **({"period": np.int32(p)} if isinstance(period, tuple) else {}))
+            carry = bt.next_carry() | ends
 
     return joined.mapInPandas(apply, out_schema)
 
 
-def _segment_maps(joined: DataFrame, keys: list[str], value: str, period: int | str) -> DataFrame:
-    """One row per (task, key) segment: its composed smoothing step (A, Bg, Bl)."""
-    key_fields = [joined.schema[c] for c in keys]
-    schema = T.StructType([T.StructField(PART, T.IntegerType(), False), *key_fields,
-                           T.StructField("_A", T.DoubleType()), T.StructField("_Bg", T.DoubleType()),
-                           T.StructField("_Bl", T.DoubleType())])
+def _segment_steps(joined: DataFrame, keys: list[str], value: str, periods: tuple[int, ...]) -> DataFrame:
+    """One row per (task, key) segment: for each period, its composed smoothing step."""
+    columns = [c for p in periods for c in _step_columns(p)]
+    schema = T.StructType([*[joined.schema[c] for c in (PART, *keys)], *[T.StructField(c, T.DoubleType()) for c in columns]])
 
-    def maps(batches):
+    def steps(batches):
         carry = None
-        pending = None  # composed step of the segment still open at the end of the last batch
+        pending = None  # the row of the segment still open at the end of the last batch
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             bt = _Batch(pdf, keys, value, carry)
-            a, bg = smoothing_steps(bt.n, bt.gain, _period_of(pdf, period))
-            _, bl = smoothing_steps(bt.n, bt.loss, _period_of(pdf, period))
-            A, Bg, Bl = segmented_affine_scan(a, bg, bl, bt.start)
             last = np.r_[np.flatnonzero(bt.start)[1:] - 1, len(pdf) - 1]
             rows = pdf.iloc[last][[PART, *keys]].reset_index(drop=True)
-            rows["_A"], rows["_Bg"], rows["_Bl"] = A[last], Bg[last], Bl[last]
-            if bt.cont and pending is not None:
-                pa, pg, pl = pending
-                rows.loc[0, "_Bg"] = rows.loc[0, "_A"] * pg + rows.loc[0, "_Bg"]
-                rows.loc[0, "_Bl"] = rows.loc[0, "_A"] * pl + rows.loc[0, "_Bl"]
-                rows.loc[0, "_A"] = rows.loc[0, "_A"] * pa
-                rows.loc[0, ["_A", "_Bg", "_Bl"]] = rescaled(*rows.loc[0, ["_A", "_Bg", "_Bl"]].to_numpy(dtype=float))
-            elif pending is not None:
-                yield pending_row
-            pending = (rows["_A"].iloc[-1], rows["_Bg"].iloc[-1], rows["_Bl"].iloc[-1])
-            pending_row = rows.iloc[[-1]]
+            for p in periods:
+                keep, gains, losses = (v[last] for v in bt.steps(p))
+                if bt.cont:
+                    k, g, lo = pending[_step_columns(p)].iloc[0]
+                    keep[0], gains[0], losses[0] = rescaled(keep[0] * k, keep[0] * g + gains[0], keep[0] * lo + losses[0])
+                rows = rows.assign(**dict(zip(_step_columns(p), (keep, gains, losses))))
+            if pending is not None and not bt.cont:
+                yield pending
             if len(rows) > 1:
                 yield rows.iloc[:-1]
-            carry = bt.next_carry()
+            pending, carry = rows.iloc[[-1]], bt.next_carry()
         if pending is not None:
-            yield pending_row
+            yield pending
 
-    return joined.mapInPandas(maps, schema)
+    return joined.mapInPandas(steps, schema)
 
 
-def _segment_starts(maps: DataFrame, keys: list[str]) -> DataFrame:
-    """The averages (_g0, _l0) before each segment: the steps of its key's earlier segments, composed in order."""
-    schema = _schema_with(maps.schema, [("_g0", T.DoubleType()), ("_l0", T.DoubleType())], {"_A", "_Bg", "_Bl"})
+def _segment_starts(segments: DataFrame, keys: list[str], periods: tuple[int, ...]) -> DataFrame:
+    """Replace each segment's steps by the averages before it: the steps of its key's earlier segments, composed in order."""
 
     def starts(batches):
-        last, end = None, (0.0, 0.0)  # the key of the row before a batch, and the averages after it
+        last, end = None, {}  # the key of the row before a batch, and the averages after it
         for pdf in batches:
             if len(pdf) == 0:
                 continue
@@ -284,14 +277,18 @@ def _segment_starts(maps: DataFrame, keys: list[str]) -> DataFrame:
             for c in keys:
                 first[1:] |= pdf[c].values[1:] != pdf[c].values[:-1]
             first[0] = last is None or any(pdf[c].iloc[0] != v for c, v in zip(keys, last))
-            a, g, lo = (pdf[c].to_numpy(dtype=np.float64, copy=True) for c in ("_A", "_Bg", "_Bl"))
-            if not first[0]:
-                g[0], lo[0], a[0] = a[0] * end[0] + g[0], a[0] * end[1] + lo[0], 0.0
-            _, g, lo = segmented_affine_scan(a, g, lo, first)
-            out = pdf[[PART, *keys]].copy()
-            out["_g0"] = np.where(first, 0.0, np.r_[end[0], g[:-1]])
-            out["_l0"] = np.where(first, 0.0, np.r_[end[1], lo[:-1]])
-            last, end = [pdf[c].iloc[-1] for c in keys], (g[-1], lo[-1])
-            yield out
-
-    return maps.repartition(*keys).sortWithinPartitions(*keys, PART).mapInPandas(starts, schema)
+            for p in periods:
+                a, g, lo = (pdf[c].to_numpy(dtype=np.float64, copy=True) for c in _step_columns(p))
+                g_end, lo_end = end.get(p, (0.0, 0.0))
+                if not first[0]:
+                    g[0], lo[0], a[0] = a[0] * g_end + g[0], a[0] * lo_end + lo[0], 0.0
+                _, g, lo = segmented_affine_scan(a, g, lo, first)
+                before = np.where(first, 0.0, np.r_[g_end, g[:-1]]), np.where(first, 0.0, np.r_[lo_end, lo[:-1]])
+                pdf = pdf.assign(**dict(zip(_step_columns(p)[1:], before)))
+                end[p] = g[-1], lo[-1]
+            last = [pdf[c].iloc[-1] for c in keys]
+            yield pdf
+
+    # A key's last segment has no steps; nothing follows it.
+    filled = segments.na.fill(0.0, [c for p in periods for c in _step_columns(p)])
+    return filled.repartition(*keys).sortWithinPartitions(*keys, PART).mapInPandas(starts, filled.schema)

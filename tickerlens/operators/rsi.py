@@ -31,11 +31,11 @@ def gains_losses(series: DataFrame, keys: list[str], order: list[str], value: st
 
 
 def smoothed(series: DataFrame, keys: list[str], order: list[str], value: str = "close",
-             period: int | str = DEFAULT_PERIOD, state: DataFrame | None = None) -> DataFrame:
+             period: int | tuple[int, ...] = DEFAULT_PERIOD, state: DataFrame | None = None) -> DataFrame:
     """gains_losses plus the running smoothed gain and loss (avg_gain, avg_loss).
 
     With ``state``, the last earlier row of each key, series go on from there.
-    ``period`` is a number, or the name of a key that holds each series' own.
+    With several periods each row comes once for each, named in a column ``period``.
     """
     return ordered_series(series, keys, order, value, period=period, state=state)
 
@@ -44,15 +44,15 @@ def rs_expr(g: Column, lo: Column) -> Column:
     return F.when(g == 0, F.lit(0.0)).when(lo == 0, F.lit(100.0)).otherwise(g / lo)
 
 
-def with_rsi(df: DataFrame, period: int | str = DEFAULT_PERIOD) -> DataFrame:
+def with_rsi(df: DataFrame, period: int | tuple[int, ...] = DEFAULT_PERIOD) -> DataFrame:
     """Add ``ready`` and ``rsi`` to rows carrying n, avg_gain and avg_loss."""
-    ready = F.col("n") >= (F.col(period) if isinstance(period, str) else period)
+    ready = F.col("n") >= (F.col("period") if isinstance(period, tuple) else period)
     rsi = F.when(ready, F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + rs_expr(F.col("avg_gain"), F.col("avg_loss"))))
     return df.withColumn("ready", ready).withColumn("rsi", F.coalesce(rsi, F.lit(0.0)))
 
 
 def rsi(series: DataFrame, keys: list[str], order: list[str], value: str = "close",
-        period: int | str = DEFAULT_PERIOD, state: DataFrame | None = None) -> DataFrame:
+        period: int | tuple[int, ...] = DEFAULT_PERIOD, state: DataFrame | None = None) -> DataFrame:
     return with_rsi(smoothed(series, keys, order, value, period, state), period)
 
 

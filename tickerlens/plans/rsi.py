@@ -105,8 +105,7 @@ def rsi_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 def rsi_backtest(spark: SparkSession, data_dir: str, periods: tuple[int, ...] = (7, 10, 14, 21)) -> DataFrame:
     """What trading every symbol on its own RSI would have earned, for several RSI periods at once."""
     keys = ["period", "symbol"]
-    series = _series(spark, data_dir).withColumn("period", F.explode(F.lit(list(periods))))
-    trades = rsi_trades(R.rsi(series, keys, ORDER, period="period"), keys)
+    trades = rsi_trades(R.rsi(_series(spark, data_dir), KEYS, ORDER, period=periods), keys)
     return trade_results(trades, keys)
 
 
