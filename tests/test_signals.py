@@ -50,7 +50,9 @@ def brute_outcomes(rows: pd.DataFrame) -> pd.DataFrame:
 def test_signal_outcomes(spark, odd_dir, rsi_rows):
     want = brute_outcomes(rsi_rows)
     assert set(want.zone) == {"oversold", "overbought"}
-    assert_same_rows(spark_frame(RP.rsi_signal_outcomes(spark, odd_dir)), want)
+    got = RP.rsi_signal_outcomes(spark, odd_dir)
+    assert "_zone_before" not in got._jdf.queryExecution().executedPlan().toString()  # signals are found once, not for each use
+    assert_same_rows(spark_frame(got), want)
 
 
 def test_signals_across_hours_and_ties(spark):

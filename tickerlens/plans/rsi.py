rsi_signal_outcomes: find the signals once

Symptom: rsi_signal_outcomes shuffled 556 MB for 0.06 GB of quotes.
Evidence: Spark's event log shows the step that finds the signals running twice, each time with a shuffle of all quotes (91 and 47 MB), because placing the signals among the quotes reads them twice.
Fix: signals are stored once they are found. The change to the ordering of RSI series, made just before, also spares this query two shuffles of 57 MB.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 982 -> 983 s, shuffle 4.93 -> 3.43 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3912 -> 3562 s, shuffle 28.17 -> 19.70 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 571 -> 470 MB; with hot keys, at 1 GB of input CPU 996 -> 918 s, shuffle 4.51 -> 3.14 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 371 -> 371 MB.

@@ -98,7 +98,9 @@ def rsi_signal_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_dir(spark)
     # The signals and the search for what followed them both read these rows.
     rows = _rsi_rows(spark, data_dir).select("symbol", "ts", "snapshot_id", "close", "ready", "rsi").checkpoint()
-    return signal_outcomes(rsi_signals(rows), rows).select(
+    # Placing the signals among the quotes reads them twice.
+    signals = rsi_signals(rows).drop("ready").checkpoint()
+    return signal_outcomes(signals, rows).select(
         "symbol", "snapshot_id", "ts", "zone", "rsi", "close", "exit_ts", "exit_close", "outcome")
 
 
